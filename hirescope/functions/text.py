@@ -10,15 +10,22 @@ follow Unicode, as the stored text is multilingual.
 
 from __future__ import annotations
 
+import sys
+
 import html
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from hirescope.functions import rules
 
+# Code in this module runs inside Python tasks; ship it with the task so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def strip_ws(col: Column) -> Column:
     """Remove Unicode white space from both ends (Spark's ``trim`` only removes spaces)."""
