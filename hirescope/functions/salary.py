@@ -121,7 +121,7 @@ def from_label(text: Column) -> Column:
 def from_json_ld(page: Column) -> Column:
     """``$min - $max`` from the first ``minValue`` number and the next
     ``maxValue`` number after it, across lines; ``''`` when either is missing."""
-    pattern = r'(?sU)"minValue"\s*:\s*(\d+).*?"maxValue"\s*:\s*(\d+)'
+    pattern = r'(?sU)minValue"?:\s*(\d+(?:\.\d+)?).*?maxValue"?:\s*(\d+(?:\.\d+)?)'
     t = F.coalesce(page, F.lit(""))
     lo = F.regexp_extract(t, pattern, 1)
     hi = F.regexp_extract(t, pattern, 2)
