@@ -193,7 +193,7 @@ MEAN_TFIDF = f"WITH {_tfidf_ctes(_LATEST_DAY)}\nSELECT term, tfidf_score FROM sc
 
 EMERGING_TERMS = f"""
 WITH {SKILLS_CTE}, {_tfidf_ctes(_LATEST_DAY)},
-     ranked AS (SELECT CAST(row_number() OVER (ORDER BY tfidf_score DESC, term) AS INTEGER) AS rank, term, tfidf_score, df
+     ranked AS (SELECT CAST(row_number() OVER (ORDER BY round(tfidf_score, 9) DESC, term) AS INTEGER) AS rank, term, tfidf_score, df
                 FROM scores WHERE term NOT IN (SELECT skill FROM skills))
 SELECT rank, term, tfidf_score, df FROM ranked WHERE rank <= 50
 """
