@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope import session
 from hirescope.functions import fields, salary, text
 from hirescope.functions.rules import LISTING_SITE_BASE
 from hirescope.jobs.common import load
@@ -242,6 +243,18 @@ def clean_postings(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return batch.select(*run.ROW_KEY, "job_id", "cleaned_description")
 
 
+def cleaned_run(spark: SparkSession, root: str, run_date: dt.date) -> DataFrame:
+    """The run's cleaned batch, written once to the shared checkpoint folder.
+
+    Snapshots, dedup and validation each read the batch several times; the
+    batch comes from HTML and JSON parsing in Python tasks, which Spark cannot
+    share between plan branches, so it is materialised once and every branch
+    reads the checkpoint (which also survives a lost executor).
+    """
+    session.checkpoint_dir(spark)
+    return run.clean_postings(run_batch(spark, root, run_date)).checkpoint()
+
+
 def default_as_of(run_date: dt.date) -> dt.datetime:
     """A run's time: the start of the day after its run date."""
     return fields.utc(run_date + dt.timedelta(days=1))
@@ -250,26 +263,26 @@ def default_as_of(run_date: dt.date) -> dt.datetime:
 def skill_trends_snapshot(spark: SparkSession, root: str, run_date=None, as_of=None) -> DataFrame:
     """One run's skill snapshot, before any dedup."""
     d = _run_date(spark, root, run_date)
-    cleaned = run.clean_postings(run_batch(spark, root, d))
+    cleaned = cleaned_run(spark, root, d)
     return run.skill_trends_snapshot(cleaned, fields.utc(as_of) if as_of else default_as_of(d))
 
 
 def market_metrics_snapshot(spark: SparkSession, root: str, run_date=None, as_of=None) -> DataFrame:
     """One run's market snapshot, before any dedup."""
     d = _run_date(spark, root, run_date)
-    cleaned = run.clean_postings(run_batch(spark, root, d))
+    cleaned = cleaned_run(spark, root, d)
     return run.market_metrics_snapshot(cleaned, fields.utc(as_of) if as_of else default_as_of(d))
 
 
 def dedup_in_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     d = _run_date(spark, root, run_date)
-    return run.dedup_in_run(run_batch(spark, root, d)).select(*run.ROW_KEY, "job_id")
+    return run.dedup_in_run(cleaned_run(spark, root, d)).select(*run.ROW_KEY, "job_id")
 
 
 def dedup_across_runs(spark: SparkSession, root: str, run_date=None, as_of=None) -> DataFrame:
     d = _run_date(spark, root, run_date)
     as_of = fields.utc(as_of) if as_of else default_as_of(d)
-    kept = run.dedup_across_runs(run.dedup_in_run(run_batch(spark, root, d)),
+    kept = run.dedup_across_runs(run.dedup_in_run(cleaned_run(spark, root, d)),
                                  load(spark, root, "posting_history"), as_of)
     return kept.select(*run.ROW_KEY, "job_id")
 
@@ -277,8 +290,7 @@ def dedup_across_runs(spark: SparkSession, root: str, run_date=None, as_of=None)
 def validate_postings(spark: SparkSession, root: str, run_date=None, as_of=None) -> DataFrame:
     d = _run_date(spark, root, run_date)
     as_of = fields.utc(as_of) if as_of else default_as_of(d)
-    kept = run.load_raw_jobs(run.clean_postings(run_batch(spark, root, d)), load(spark, root, "posting_history"),
-                             as_of)
+    kept = run.load_raw_jobs(cleaned_run(spark, root, d), load(spark, root, "posting_history"), as_of)
     return kept.select(*run.ROW_KEY, "job_id", F.length("description").cast("long").alias("description_chars"))
 
 
@@ -286,6 +298,5 @@ def load_raw_jobs(spark: SparkSession, root: str, run_date=None, as_of=None) ->
     """The rows one run appends to raw_jobs (without writing them)."""
     d = _run_date(spark, root, run_date)
     as_of = fields.utc(as_of) if as_of else default_as_of(d)
-    kept = run.load_raw_jobs(run.clean_postings(run_batch(spark, root, d)), load(spark, root, "posting_history"),
-                             as_of)
+    kept = run.load_raw_jobs(cleaned_run(spark, root, d), load(spark, root, "posting_history"), as_of)
     return kept.select(*run.RAW_COLUMNS)

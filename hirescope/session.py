@@ -27,6 +27,9 @@ def build(master: str = "local[*]", app: str = "hirescope", shuffle_partitions:
     """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
+    if master.startswith("local"):
+        # One JVM holds every task; response bodies make wide scan batches.
+        conf["spark.driver.memory"] = "8g"
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():

@@ -8,6 +8,7 @@ a column's type. ``root`` is a folder holding one Parquet dataset per table
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
     StringType, StructField, StructType, TimestampType,
@@ -88,6 +89,21 @@ INPUTS = {
 POSTING_COLUMNS = [f.name for f in RAW_JOBS.fields if f.name != "cleaned_description"]
 
 
-def read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One input table with its fixed schema."""
-    return spark.read.schema(INPUTS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """One input table with its fixed schema.
+
+    A large table scans as many splits as it has row groups, which keeps
+    every core busy. A small one (a single file and row group) scans as one
+    task, and the text work after it would run on one core; when the scan
+    yields fewer splits than the session's parallelism, the rows are spread
+    by a hash of the table's key column first (no sort, and the same rows
+    land in the same task on a retry). That shuffle only ever moves a small
+    table, and filters and column pruning still reach the scan through it.
+    """
+    schema = INPUTS[name]
+    df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target, F.col(schema.fields[0].name))
+    return df
