@@ -145,7 +145,7 @@ def refresh_runs(spark: SparkSession, root: str, wh: Warehouse, payloads: DataFr
      .partitionBy("run_date").parquet(wh.path("quarantine")))
     batch = backfill.union_all_runs(payloads, pages, hits, items, run_dates)
     cleaned = wh.stage(run.clean_postings(batch), "cleaned", run_dates)
-    skill, market = backfill.snapshots(cleaned)
+    skill, market = backfill.snapshots(cleaned, len(dates))
     skill = wh.stage(skill, "skills", run_dates)
     market = wh.stage(market, "metrics", run_dates)
     loaded = wh.stage(backfill.loads(cleaned, _history(spark, root, wh, before=first)), "loaded", run_dates)

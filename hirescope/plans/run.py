@@ -37,7 +37,7 @@ def _single_run(batch: DataFrame) -> DataFrame:
 
 def skill_trends_snapshot(cleaned: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One run's skill snapshot, stamped with ``as_of``; duplicates included."""
-    snap = skills.skill_trends(_single_run(cleaned), ["_run"])
+    snap = skills.skill_trends(_single_run(cleaned), ["_run"], runs=1)
     return stamp(snap.drop("_run"), as_of)
 
 
