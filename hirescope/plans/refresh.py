@@ -69,7 +69,11 @@ class Warehouse:
         schema, required, cluster = tables.STORED[name]
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], run_id.alias("run_id"))
         run.check_required(rows, required)
+        # Rebalancing clusters each (day, run) into few tasks, so a task does
+        # not write a small file into every day it holds, while adaptive
+        # execution still splits a day too large for one task.
         (rows.withColumn("collected_date", fields.utc_day(F.col("collected_at")))
+         .hint("rebalance", "collected_date", "run_id")
          .sortWithinPartitions("collected_date", "run_id", *cluster)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("collected_date", "run_id").parquet(self.path(name)))
@@ -79,7 +83,7 @@ class Warehouse:
         """Write a stage's output per run date (replacing only those dates) and
         read back the rows of ``run_dates``."""
         path = self.path("staged", stage)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(path))
         return self._read(path, _move_last(df.schema, "run_date")).join(run_dates, "run_date", "left_semi")
 
@@ -110,8 +114,9 @@ def _history(spark: SparkSession, root: str, wh: Warehouse, before: dt.date | No
         stored = stored.where(F.col("run_id") < F.lit(before.isoformat()))
     if exclude is not None:
         stored = stored.where(F.col("run_id") != F.lit(exclude.isoformat()))
-    shipped = tables.read(spark, root, "posting_history").select("job_id", "collected_at")
-    return shipped.unionByName(stored.select("job_id", "collected_at"))
+    shipped = tables.read(spark, root, "posting_history").select(
+        "job_id", "collected_at", fields.utc_day(F.col("collected_at")).alias("collected_date"))
+    return shipped.unionByName(stored.select("job_id", "collected_at", "collected_date"))
 
 
 def _counts(run_dates: DataFrame, **parts: DataFrame) -> DataFrame:
@@ -148,7 +153,10 @@ def refresh_runs(spark: SparkSession, root: str, wh: Warehouse, payloads: DataFr
     skill, market = backfill.snapshots(cleaned, len(dates))
     skill = wh.stage(skill, "skills", run_dates)
     market = wh.stage(market, "metrics", run_dates)
-    loaded = wh.stage(backfill.loads(cleaned, _history(spark, root, wh, before=first)), "loaded", run_dates)
+    # A load before the first run's 7-day window blocks no candidate, so
+    # older history is never read.
+    history = run.recent_loads(_history(spark, root, wh, before=first), fields.utc(first + dt.timedelta(days=1)))
+    loaded = wh.stage(backfill.loads(cleaned, history), "loaded", run_dates)
     run_id = F.date_format(F.col("run_date"), "yyyy-MM-dd")
     wh.append(skill.withColumn("_rid", run_id), "skill_trends", F.col("_rid"))
     wh.append(market.withColumn("_rid", run_id), "market_metrics", F.col("_rid"))

@@ -67,10 +67,22 @@ def dedup_in_run(batch: DataFrame) -> DataFrame:
     return first.select(*batch.columns).unionByName(batch.where(F.col("job_id").isNull()))
 
 
+def recent_loads(history: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
+    """History rows loaded at or after ``as_of - days`` (no upper bound).
+
+    When the history carries its ``collected_date`` partition column, the
+    same bound on it skips older day partitions.
+    """
+    start = fields.utc(as_of) - dt.timedelta(days=days)
+    recent = history.where(F.col("collected_at") >= fields.ts_lit(start))
+    if "collected_date" in history.columns:
+        recent = recent.where(F.col("collected_date") >= F.lit(start.date()))
+    return recent
+
+
 def recent_ids(history: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
     """Distinct job ids loaded at or after ``as_of - days`` (no upper bound)."""
-    start = fields.utc(as_of) - dt.timedelta(days=days)
-    return history.where(F.col("collected_at") >= fields.ts_lit(start)).select("job_id").distinct()
+    return recent_loads(history, as_of, days).select("job_id").distinct()
 
 
 def dedup_across_runs(batch: DataFrame, history: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
