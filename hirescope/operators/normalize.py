@@ -23,85 +23,116 @@ def _s(path: str) -> Column:
     return vget(F.col("job"), path)
 
 
-def normalize_greenhouse(jobs: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Greenhouse job elements (``payload_seq, pos, board_token, job``) as postings."""
+# Per-source field expressions over a job element ``job`` (VARIANT) and its
+# ``board_token``. ``_pay`` is a struct of salary_min and salary_max.
+BOARD_FIELDS = ["job_id", "source", "company", "title", "description", "location", "department", "remote",
+                "_pay", "url"]
+
+
+def _greenhouse_fields() -> dict[str, Column]:
     metadata = F.transform(
         vget(F.col("job"), "$.metadata", "array<variant>"),
         lambda m: F.struct(vget(m, "$.name").alias("name"), vget(m, "$.value").alias("value")))
     location = F.coalesce(_s("$.location.name"), F.lit(""))
-    carry = carry or []
-    return jobs.select(
-        "payload_seq", "pos", *carry,
-        fields.job_id("gh_", F.col("board_token"), _s("$.id")).alias("job_id"),
-        F.lit("greenhouse").alias("source"),
-        F.coalesce(_s("$.company_name"), F.col("board_token")).alias("company"),
-        _s("$.title").alias("title"),
-        text.strip_html(_s("$.content")).alias("description"),
-        location.alias("location"),
-        fields.mentions_remote(location).alias("remote"),
-        salary.from_metadata(metadata).alias("_pay"),
-        F.coalesce(_s("$.absolute_url"), F.lit("")).alias("url"),
-    ).select("payload_seq", "pos", *carry, "job_id", "source", "company", "title", "description", "location", "remote",
-             "_pay.salary_min", "_pay.salary_max", "url")
-
-
-def normalize_ashby(jobs: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Ashby job elements as postings; ``isRemote`` amends the location."""
+    return {
+        "job_id": fields.job_id("gh_", F.col("board_token"), _s("$.id")),
+        "source": F.lit("greenhouse"),
+        "company": F.coalesce(_s("$.company_name"), F.col("board_token")),
+        "title": _s("$.title"),
+        "description": text.strip_html(_s("$.content")),
+        "location": location,
+        "department": F.lit(None).cast("string"),
+        "remote": fields.mentions_remote(location),
+        "_pay": salary.from_metadata(metadata),
+        "url": F.coalesce(_s("$.absolute_url"), F.lit("")),
+    }
+
+
+def _ashby_fields() -> dict[str, Column]:
     html = F.coalesce(_s("$.descriptionHtml"), F.lit(""))
     plain = F.coalesce(_s("$.descriptionPlain"), F.lit(""))
     is_remote = F.coalesce(vget(F.col("job"), "$.isRemote", "boolean"), F.lit(False))
     location = fields.ashby_location(_s("$.location"), is_remote)
-    carry = carry or []
-    return jobs.select(
-        "payload_seq", "pos", *carry,
-        fields.job_id("ab_", F.col("board_token"), _s("$.id")).alias("job_id"),
-        F.lit("ashby").alias("source"),
-        fields.company_from_board(F.col("board_token")).alias("company"),
-        _s("$.title").alias("title"),
-        F.when(html != "", text.strip_html(html)).otherwise(plain).alias("description"),
-        location.alias("location"),
-        (is_remote | fields.mentions_remote(location)).alias("remote"),
-        salary.from_range(F.translate(plain, "\u00a0\u200b", "  ")).alias("_pay"),
-        F.coalesce(_s("$.jobUrl"), F.lit("")).alias("url"),
-    ).select("payload_seq", "pos", *carry, "job_id", "source", "company", "title", "description", "location", "remote",
-             "_pay.salary_min", "_pay.salary_max", "url")
+    return {
+        "job_id": fields.job_id("ab_", F.col("board_token"), _s("$.id")),
+        "source": F.lit("ashby"),
+        "company": fields.company_from_board(F.col("board_token")),
+        "title": _s("$.title"),
+        "description": F.when(html != "", text.strip_html(html)).otherwise(plain),
+        "location": location,
+        "department": F.lit(None).cast("string"),
+        "remote": is_remote | fields.mentions_remote(location),
+        "_pay": salary.from_range(F.translate(plain, "\u00a0\u200b", "  ")),
+        "url": F.coalesce(_s("$.jobUrl"), F.lit("")),
+    }
+
+
+def _lever_fields() -> dict[str, Column]:
+    location = F.coalesce(_s("$.categories.location"), F.lit(""))
+    workplace = F.lower(F.coalesce(_s("$.workplaceType"), F.lit("")))
+    return {
+        "job_id": fields.job_id("lv_", F.col("board_token"), _s("$.id")),
+        "source": F.lit("lever"),
+        "company": fields.company_from_board(F.col("board_token")),
+        "title": _s("$.text"),
+        "description": F.coalesce(_s("$.descriptionPlain"), F.lit("")),
+        "location": location,
+        "department": _s("$.categories.department"),
+        "remote": (workplace == "remote") | fields.mentions_remote(location),
+        "_pay": salary.from_amounts(_s("$.additionalPlain")),
+        "url": F.coalesce(_s("$.hostedUrl"), F.lit("")),
+    }
+
+
+_BOARD_SOURCE_FIELDS = {"greenhouse": _greenhouse_fields, "ashby": _ashby_fields, "lever": _lever_fields}
+
+
+def _normalized(jobs: DataFrame, exprs: dict[str, Column], carry: list[str], department: bool) -> DataFrame:
+    out = ["job_id", "source", "company", "title", "description", "location"]
+    out += ["department"] if department else []
+    out += ["remote", "_pay.salary_min", "_pay.salary_max", "url"]
+    cols = [c for c in BOARD_FIELDS if department or c != "department"]
+    return jobs.select("payload_seq", "pos", *carry, *[exprs[c].alias(c) for c in cols]).select(
+        "payload_seq", "pos", *carry, *out)
+
+
+def normalize_greenhouse(jobs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Greenhouse job elements (``payload_seq, pos, board_token, job``) as postings."""
+    return _normalized(jobs, _greenhouse_fields(), carry or [], department=False)
+
+
+def normalize_ashby(jobs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Ashby job elements as postings; ``isRemote`` amends the location."""
+    return _normalized(jobs, _ashby_fields(), carry or [], department=False)
 
 
 def normalize_lever(jobs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Lever job elements as postings, keeping the department for the role filter."""
-    location = F.coalesce(_s("$.categories.location"), F.lit(""))
-    workplace = F.lower(F.coalesce(_s("$.workplaceType"), F.lit("")))
-    carry = carry or []
-    return jobs.select(
-        "payload_seq", "pos", *carry,
-        fields.job_id("lv_", F.col("board_token"), _s("$.id")).alias("job_id"),
-        F.lit("lever").alias("source"),
-        fields.company_from_board(F.col("board_token")).alias("company"),
-        _s("$.text").alias("title"),
-        F.coalesce(_s("$.descriptionPlain"), F.lit("")).alias("description"),
-        location.alias("location"),
-        _s("$.categories.department").alias("department"),
-        ((workplace == "remote") | fields.mentions_remote(location)).alias("remote"),
-        salary.from_amounts(_s("$.additionalPlain")).alias("_pay"),
-        F.coalesce(_s("$.hostedUrl"), F.lit("")).alias("url"),
-    ).select("payload_seq", "pos", *carry, "job_id", "source", "company", "title", "description", "location",
-             "department", "remote", "_pay.salary_min", "_pay.salary_max", "url")
+    return _normalized(jobs, _lever_fields(), carry or [], department=True)
 
 
 def board_postings(elements: DataFrame, software_only: bool = True) -> DataFrame:
     """All board job elements as postings, with a ``kept`` role-filter flag
     (title for greenhouse and ashby; title or department for lever).
 
+    One projection picks each field's expression by ``source``, so the
+    landed bodies are scanned, deduplicated and parsed once for all three
+    sources, and each row evaluates only its own source's expressions.
+
     With ``software_only`` the result keeps only filtered jobs with a title,
     and adds ``currency`` and ``collected_at`` (the fetch time).
     """
     carry = ["fetched_at", "run_date"]
-    gh = normalize_greenhouse(elements.where(F.col("source") == "greenhouse"), carry) \
-        .withColumn("department", F.lit(None).cast("string"))
-    ab = normalize_ashby(elements.where(F.col("source") == "ashby"), carry) \
-        .withColumn("department", F.lit(None).cast("string"))
-    lv = normalize_lever(elements.where(F.col("source") == "lever"), carry)
-    postings = gh.unionByName(ab).unionByName(lv)
+    per_source = {name: make() for name, make in _BOARD_SOURCE_FIELDS.items()}
+    src = F.col("source")
+
+    def pick(c: str) -> Column:
+        out = None
+        for name, exprs in per_source.items():
+            out = F.when(src == name, exprs[c]) if out is None else out.when(src == name, exprs[c])
+        return out
+
+    postings = _normalized(elements, {c: pick(c) for c in BOARD_FIELDS}, carry, department=True)
     kept = F.when(F.col("source") == "lever", fields.software_role(F.col("title"), F.col("department"))) \
         .otherwise(fields.software_role(F.col("title")))
     postings = postings.withColumn("kept", kept)
