@@ -179,6 +179,11 @@ def stamp_snapshot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 # Recent-window reports -----------------------------------------------------------
 
+def posting_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    """First and last load, number of loads and days open of every stored posting."""
+    return reports.posting_lifetimes(_postings(spark, root))
+
+
 def _recent_jobs(spark, root, as_of):
     postings = _postings(spark, root)
     as_of = resolve_as_of(as_of, postings)

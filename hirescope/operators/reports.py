@@ -236,3 +236,24 @@ def salary_midpoints(raw_jobs: DataFrame) -> DataFrame:
 
 def with_day(df: DataFrame, ts: str = "collected_at", name: str = "day") -> DataFrame:
     return df.withColumn(name, utc_day(F.col(ts)))
+
+
+def posting_lifetimes(raw_jobs: DataFrame) -> DataFrame:
+    """How long each posting stays open: per ``job_id``, its first and last
+    load time, the number of distinct loads (an open posting is loaded again
+    about weekly; copies of one load count once), the whole UTC days between
+    the first and the last load, and the company and title of the latest load.
+
+    One grouped aggregation by ``job_id``; the distinct count is planned as a
+    partial aggregation on (job_id, load time) first, so the copies of a
+    heavily reloaded posting are combined inside each task.
+    """
+    at = F.col("collected_at")
+    return (raw_jobs.groupBy("job_id")
+            .agg(F.min("source").alias("source"),
+                 F.max_by("company", at).alias("company"),
+                 F.max_by("title", at).alias("title"),
+                 F.min(at).alias("first_loaded"),
+                 F.max(at).alias("last_loaded"),
+                 F.count_distinct(at).alias("loads"))
+            .withColumn("open_days", F.datediff(utc_day(F.col("last_loaded")), utc_day(F.col("first_loaded")))))
