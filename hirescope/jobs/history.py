@@ -122,6 +122,11 @@ def role_counts(spark: SparkSession, root: str) -> DataFrame:
             .select("day", "source", "role", "n", F.col("first.collected_at").alias("first_seen")))
 
 
+def salary_by_role(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and median salary midpoint per role category and day of stored postings."""
+    return metrics.salary_by_role(_by_day(_postings(spark, root)), ["day"])
+
+
 def top_roles(spark: SparkSession, root: str) -> DataFrame:
     """The five most common roles per source and day, as snapshot text."""
     postings = _by_day(_postings(spark, root))

@@ -126,6 +126,12 @@ _ROLE_BASE = f"""
                      array_to_string(list_slice(list(role ORDER BY n DESC, f, role), 1, 5), ', ') AS top_skills
               FROM role_counts GROUP BY day, source)"""
 
+SALARY_BY_ROLE = f"""
+WITH posts AS (SELECT CAST(collected_at AS DATE) AS day, {ROLE_CASE} AS role, {MID} AS mid FROM posting_history)
+SELECT day, role, count(*) AS total_jobs, count(mid) AS salaried, avg(mid) AS avg_salary, median(mid) AS median_salary
+FROM posts WHERE role IS NOT NULL GROUP BY day, role
+"""
+
 ROLE_COUNTS = f"""
 WITH {_ROLE_BASE}
 SELECT day, source, role, n, f.t AS first_seen FROM role_counts
@@ -222,6 +228,7 @@ GENERATED = {
     "seniority_levels": SENIORITY_LEVELS,
     "skill_salary_by_day": SKILL_SALARY_BY_DAY,
     "role_counts": ROLE_COUNTS,
+    "salary_by_role": SALARY_BY_ROLE,
     "top_roles": TOP_ROLES,
     "market_metrics_by_day": MARKET_METRICS_BY_DAY,
     "metrics_by_role_week": METRICS_BY_ROLE_WEEK,

@@ -37,3 +37,21 @@ def test_lifetimes_match_a_brute_force_count(spark, small):
         loads.setdefault(r.job_id, set()).add(r.collected_at)
     got = {r.job_id: r.loads for r in history.posting_lifetimes(spark, small).collect()}
     assert got == {k: len(v) for k, v in loads.items()}
+
+
+def test_salary_by_role_uses_midpoints_and_skips_unclassified(spark):
+    from hirescope.operators import metrics
+    rows = [
+        (1, "Backend Engineer", "", 100000, 120000),
+        (1, "Backend Engineer", "", 100000, 120000),      # a repeated row counts twice
+        (1, "API developer", "", 0, 150000),              # a zero bound gives no midpoint
+        (1, "API developer", "", 150000, 170000),
+        (1, "Gardener", "", 50000, 60000),                # no role keyword
+    ]
+    df = spark.createDataFrame(rows, "day int, title string, cleaned_description string, "
+                                     "salary_min bigint, salary_max bigint")
+    got = metrics.salary_by_role(df, ["day"]).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.role, r.total_jobs, r.salaried) == ("backend", 4, 3)
+    assert r.avg_salary == (110000 + 110000 + 160000) / 3 and r.median_salary == 110000.0
