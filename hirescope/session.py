@@ -46,17 +46,26 @@ def build(master: str = "local[*]", app: str = "hirescope", shuffle_partitions:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (local runs and tests), a fresh folder is
-    created under the system temporary directory and recorded in the session.
+    When the session names none (local runs and tests), the folder already
+    set on the Spark context is used, or else a fresh folder under the system
+    temporary directory is set there. The session setting itself cannot be
+    changed at run time, so it is only read.
     """
+    sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        sc.setCheckpointDir(current)
         return current
-    folder = tempfile.mkdtemp(prefix="hirescope-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hirescope-ckpt-"))
+    return _plain_local(sc.getCheckpointDir())
+
+
+def _plain_local(path: str) -> str:
+    """A ``file:/x`` location as the local path ``/x``; other locations unchanged."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return path[len("file:"):]
+    return path
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

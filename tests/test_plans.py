@@ -55,3 +55,33 @@ def test_vocabulary_broadcast_only_under_its_bound(spark):
     a = {r.term: round(r.tfidf_score, 9) for r in skills.mean_tfidf(docs, ["run"], runs=1).collect()}
     b = {r.term: round(r.tfidf_score, 9) for r in skills.mean_tfidf(docs, ["run"], runs=10 ** 6).collect()}
     assert a == b and a
+
+
+class _FakeContext:
+    def __init__(self):
+        self.folder = None
+
+    def setCheckpointDir(self, folder):
+        self.folder = folder
+
+    def getCheckpointDir(self):
+        return self.folder
+
+
+class _FakeConf:
+    def get(self, key, default=None):
+        return default
+
+
+class _FakeSession:
+    def __init__(self):
+        self.sparkContext = _FakeContext()
+        self.conf = _FakeConf()
+
+
+def test_checkpoint_folder_without_a_session_setting():
+    from hirescope import session
+    fake = _FakeSession()
+    first = session.checkpoint_dir(fake)
+    assert first and os.path.isdir(first)
+    assert session.checkpoint_dir(fake) == first
