@@ -29,6 +29,15 @@ def test_skill_snapshot_stays_in_the_jvm(spark, small):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_skill_snapshot_shuffles_texts_once(spark, small):
+    """Every reader scans the written distinct texts; no reader reshuffles
+    them, and per-document steps use the table's (run, doc) buckets."""
+    plan = plan_of(history.skill_trends_by_day(spark, small))
+    assert "posting_history" not in plan
+    assert "Exchange hashpartitioning(day#" in plan
+    assert not any("Exchange hashpartitioning" in line and "doc#" in line for line in plan.split("\n"))
+
+
 def test_recent_loads_prune_day_partitions(spark, scratch):
     path = os.path.join(scratch, "loads")
     rows = [("a", dt.datetime(2026, 1, 1, 5)), ("b", dt.datetime(2026, 1, 9, 5)), ("c", dt.datetime(2026, 1, 10, 1))]
@@ -49,8 +58,14 @@ def _corpus(spark):
 
 def test_vocabulary_broadcast_only_under_its_bound(spark):
     docs = _corpus(spark)
-    small_runs = plan_of(skills.mean_tfidf(docs, ["run"], runs=1))
-    many_runs = plan_of(skills.mean_tfidf(docs, ["run"], runs=skills.VOCABULARY_BROADCAST_ROWS))
+    # Without Spark's own size-based broadcast, only the explicit bound decides.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small_runs = plan_of(skills.mean_tfidf(docs, ["run"], runs=1))
+        many_runs = plan_of(skills.mean_tfidf(docs, ["run"], runs=skills.VOCABULARY_BROADCAST_ROWS))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert small_runs.count("BroadcastExchange") > many_runs.count("BroadcastExchange")
     a = {r.term: round(r.tfidf_score, 9) for r in skills.mean_tfidf(docs, ["run"], runs=1).collect()}
     b = {r.term: round(r.tfidf_score, 9) for r in skills.mean_tfidf(docs, ["run"], runs=10 ** 6).collect()}
