@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for correctness or plan shape at any scale.
 RECOMMENDED_CONF = {
@@ -46,33 +46,63 @@ def build(master: str = "local[*]", app: str = "hirescope", shuffle_partitions:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (local runs and tests), the folder already
-    set on the Spark context is used, or else a fresh folder under the system
-    temporary directory is set there. The session setting itself cannot be
-    changed at run time, so it is only read.
+    A local session that names none uses the folder already set on the Spark
+    context, or else a fresh one under the system temporary directory. On a
+    cluster the setting is required: executors cannot read each other's disks.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
-        sc.setCheckpointDir(current)
-        return current
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
+        return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="hirescope-ckpt-"))
-    return _plain_local(sc.getCheckpointDir())
+    return sc.getCheckpointDir()
 
 
-def _plain_local(path: str) -> str:
-    """A ``file:/x`` location as the local path ``/x``; other locations unchanged."""
-    if path.startswith("file:") and not path.startswith("file://"):
-        return path[len("file:"):]
-    return path
+# What this process has put under the checkpoint folder, for clean_up().
+_made_folders: list[str] = []
+_made_tables: list[str] = []
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's own intermediate tables, under the checkpoint folder."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, name)
-    if "://" in base:
-        return path
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=name + "-", dir=base)
+    """A location for a job's own intermediate tables, under the checkpoint folder.
+
+    No two calls return the same one, whatever file system it is on.
+    """
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    _made_folders.append(path)
+    return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written once to the checkpoint folder and read back.
+
+    Cuts the lineage: later steps reread files that every executor shares, so
+    a lost executor never repeats the work before this point.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def register_table(name: str) -> None:
+    """Note a catalog table made for intermediate rows, for clean_up()."""
+    _made_tables.append(name)
+
+
+def clean_up(spark: SparkSession) -> None:
+    """Drop the intermediate tables and folders that this process has made.
+
+    DataFrames that still read them stop working, so call it when their
+    results have been written.
+    """
+    while _made_tables:
+        spark.sql(f"DROP TABLE IF EXISTS {_made_tables.pop()}")
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    while _made_folders:
+        path = jvm.org.apache.hadoop.fs.Path(_made_folders.pop())
+        path.getFileSystem(conf).delete(path, True)
