@@ -46,3 +46,12 @@ class BloomFilter:
             word = F.get(self.words, F.shiftright(p, 6).cast("int"))
             found = found & (F.getbit(word, p.bitwiseAND(63).cast("int")) == 1)
         return found
+
+
+def members(ids: DataFrame, column: str) -> BloomFilter:
+    """A filter for the values of a column, to drop most other rows before a join.
+
+    It has 16 bits a value as far as the longest filter allows; beyond that it
+    lets more rows pass, which the join then drops.
+    """
+    return BloomFilter(ids, F.col(column), min(MAX_WORDS * 64, 16 * max(1, ids.count())), 4)

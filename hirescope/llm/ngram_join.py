@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope import session
+from hirescope.llm.bitsets import members
 from hirescope.llm.components import connected_components
 
 # n-grams in one block of candidate texts (8 bytes each in memory).
@@ -178,15 +179,15 @@ def linked_pairs(sets: list[np.ndarray], group: np.ndarray, percent: int) -> lis
                 links.append((q, int(c)))
                 label[label == label[c]] = label[q]
 
-    for members in (np.flatnonzero(group == g) for g in np.unique(group)):
-        waiting = np.ones(len(members), bool)
+    for peers in (np.flatnonzero(group == g) for g in np.unique(group)):
+        waiting = np.ones(len(peers), bool)
         while True:
-            labels, numbers = np.unique(label[members], return_counts=True)
-            rest = np.flatnonzero(waiting & (label[members] != labels[numbers.argmax()]))
+            labels, numbers = np.unique(label[peers], return_counts=True)
+            rest = np.flatnonzero(waiting & (label[peers] != labels[numbers.argmax()]))
             if not len(rest):
                 break
             waiting[rest[0]] = False
-            query(int(members[rest[0]]))
+            query(int(peers[rest[0]]))
     return links
 
 
@@ -242,13 +243,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # One text for each set; classes are packed into blocks, and a class that
     # is too large for one is cut into chunks that meet pair by pair.
     first = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    members = session.stored(candidates.join(first, candidates["node"] == first["set_id"])
+    chosen = session.stored(candidates.join(first, candidates["node"] == first["set_id"])
                              .select("set_id", "root", "doc_id", "n"), "candidates")
-    weights = members.groupBy("root").agg(F.sum("n").alias("grams"))
-    n_blocks = math.ceil((members.agg(F.sum("n")).first()[0] or 0) / BLOCK_GRAMS * 8) or 1
+    weights = chosen.groupBy("root").agg(F.sum("n").alias("grams"))
+    n_blocks = math.ceil((chosen.agg(F.sum("n")).first()[0] or 0) / BLOCK_GRAMS * 8) or 1
     chunks = F.ceil(F.col("grams") / BLOCK_GRAMS).cast("int")
     own = F.pmod(F.xxhash64("set_id"), chunks).cast("int")
-    placed = members.join(weights, "root").select(
+    placed = chosen.join(weights, "root").select(
         "set_id", "root", "doc_id", chunks.alias("chunks"), own.alias("chunk"),
         F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
     placed = placed.select(
@@ -263,7 +264,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         pairs = linked_pairs(sets, block["root"].to_numpy(), percent)
         return pd.DataFrame([(ids[a], ids[b]) for a, b in pairs], columns=["a", "b"], dtype="int64")
 
-    links = (placed.join(texts.where(F.col("doc_id").isNotNull()), "doc_id")
+    # Few texts are candidates; the others are dropped before the join shuffles them.
+    wanted = texts.where(members(chosen, "doc_id").contains(F.col("doc_id")))
+    links = (placed.join(wanted, "doc_id")
              .groupBy("block", "i", "j").applyInPandas(search, "a long, b long"))
     groups = connected_components(links)
     nodes = known.select("doc_id", "n_shingles", "set_id")

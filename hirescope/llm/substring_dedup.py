@@ -25,15 +25,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope import session
-from hirescope.llm.bitsets import MAX_WORDS, BloomFilter
+from hirescope.llm.bitsets import members
 
 LENGTH, GRAM = 50, 24
 # Bytes of text hashed at a time, and bytes to a suffix array.
-SLICE_BYTES, SHARD_BYTES = 2_000_000, 8_000_000
+SLICE_BYTES, SHARD_BYTES = 2_000_000, 1_500_000
 LANES = 4096
 # Windows in one stretch at most.
 MAX_RUN = 200
@@ -220,8 +221,10 @@ def _batch(columns: dict[str, object], schema: pa.Schema) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([a.slice(at, 100_000) for a in arrays], schema=schema)
 
 
-_FOUND = pa.schema([("route", pa.int64()), ("key", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int32()),
-                    ("n", pa.int32()), ("shared", pa.bool_())])
+# A stretch is packed as first * 1024 + n * 2 + (1 if its hash is known to be shared). The
+# hash is stated only where the row goes elsewhere, which keeps the largest shuffle small.
+_FOUND = pa.schema([("route", pa.int64()), ("doc_id", pa.int64()), ("stretch", pa.int64()), ("key", pa.int64())])
+_SHARED = pa.schema([("doc_id", pa.int64()), ("stretch", pa.int64()), ("key", pa.int64())])
 _PIECE = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int32()), ("size", pa.int32()),
                     ("piece", pa.binary())])
 _RANGE = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
@@ -260,18 +263,21 @@ def _find(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
         order, shared = _mark_shared(key, key, doc, np.zeros(len(key), bool))
         key, doc, first, n = key[order], doc[order], first[order], n[order]
         # One row stands for a hash that is shared here; the others are spread.
-        repeated = np.zeros(len(key), bool)
-        repeated[1:] = key[1:] == key[:-1]
-        route = np.where(shared & repeated, key ^ (doc * 1_000_003 + first), key)
-        yield from _batch({"route": route, "key": key, "doc_id": doc, "first": first, "n": n, "shared": shared}, _FOUND)
+        spread = np.zeros(len(key), bool)
+        spread[1:] = (key[1:] == key[:-1]) & shared[1:]
+        route = np.where(spread, key ^ (doc * 1_000_003 + first), key)
+        yield from _batch({"route": route, "doc_id": doc, "stretch": first * 1024 + n * 2 + shared,
+                           "key": pa.array(key, mask=~spread)}, _FOUND)
 
 
 def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(batches, _FOUND)
     if len(table):
-        route, key, doc, shared = (table[c].to_numpy() for c in ("route", "key", "doc_id", "shared"))
-        order, shared = _mark_shared(route, key, doc, shared)
-        yield from table.take(pa.array(order[shared])).combine_chunks().to_batches(100_000)
+        route, doc, stretch = (table[c].to_numpy() for c in ("route", "doc_id", "stretch"))
+        key = pc.coalesce(table["key"], table["route"]).to_numpy()
+        order, shared = _mark_shared(route, key, doc, stretch % 2 == 1)
+        rows = order[shared]
+        yield from _batch({"doc_id": doc[rows], "stretch": stretch[rows], "key": key[rows]}, _SHARED)
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -279,7 +285,7 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
         rows, least = [], {}
         for doc, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
             for run in runs:
-                first, size = run["first"], run["n"] + length - 1
+                first, size = run["stretch"] // 1024, run["stretch"] % 1024 // 2 + length - 1
                 piece = text[first:first + size]
                 rows.append((run["key"], doc, first, size, piece))
                 if least.get(piece, doc) >= doc:
@@ -294,41 +300,53 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             yield from _batch(dict(zip(_PIECE.names, map(list, zip(*out)))), _PIECE)
 
 
+def _shard(parts: list[tuple], length: int) -> Shard:
+    pieces, docs, firsts = map(list, zip(*parts))
+    shard = Shard(pieces, np.array(docs, np.int64), length)
+    sizes = np.array([len(p) for p in pieces])
+    shard.place = np.arange(len(shard.data)) + np.repeat(np.array(firsts) - (np.cumsum(sizes) - sizes), sizes)
+    return shard
+
+
+def _covered_ranges(shards: list[Shard], length: int) -> Iterator[pa.RecordBatch]:
+    merge(shards)
+    for shard in shards:
+        at = np.flatnonzero(shard.covered())
+        if len(at):
+            new = np.ones(len(at), bool)
+            new[1:] = (np.diff(at) != 1) | (np.diff(shard.owner[at]) != 0) | (np.diff(shard.place[at]) != 1)
+            last = at[np.append(np.flatnonzero(new)[1:], len(at)) - 1]
+            yield from _batch({"doc_id": shard.owner[at[new]], "start": shard.place[at[new]],
+                               "end": shard.place[last] + length}, _RANGE)
+
+
 def _find_covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Ranges that smaller documents have, from the pieces of one partition."""
-    shards, parts, size = [], [], 0
-
-    def close() -> None:
-        nonlocal parts, size
-        if parts:
-            pieces, docs, firsts = map(list, zip(*parts))
-            shard = Shard(pieces, np.array(docs, np.int64), length)
-            sizes = np.array([len(p) for p in pieces])
-            shard.place = np.arange(len(shard.data)) + np.repeat(np.array(firsts) - (np.cumsum(sizes) - sizes), sizes)
-            shards.append(shard)
-            parts, size = [], 0
+    """Ranges that smaller documents have, from the pieces of one partition in order of their hash.
 
+    Equal strings have one hash, so shards are closed between two hashes.
+    Only a hash with more text than a shard holds has several, which are merged.
+    """
+    shards: list[Shard] = []
+    parts, size, last = [], 0, None
     for batch in batches:
-        docs, firsts, sizes, pieces = (batch.column(c) for c in ("doc_id", "first", "size", "piece"))
-        known = np.asarray(pieces.is_null())
-        start = firsts.to_numpy()[known]
-        yield from _batch({"doc_id": docs.to_numpy()[known], "start": start, "end": start + sizes.to_numpy()[known]}, _RANGE)
-        for row in zip(*(c.filter(pa.array(~known)).to_pylist() for c in (pieces, docs, firsts))):
+        known = np.asarray(batch.column("piece").is_null())
+        docs, start, sizes = (batch.column(c).to_numpy()[known] for c in ("doc_id", "first", "size"))
+        yield from _batch({"doc_id": docs, "start": start, "end": start + sizes}, _RANGE)
+        rest = pa.Table.from_batches([batch]).filter(pa.array(~known))
+        for key, *row in zip(*(rest[c].to_pylist() for c in ("key", "piece", "doc_id", "first"))):
+            if size >= SHARD_BYTES or shards and key != last:
+                if parts:
+                    shards.append(_shard(parts, length))
+                parts, size = [], 0
+                if key != last:
+                    yield from _covered_ranges(shards, length)
+                    shards = []
             parts.append(row)
             size += len(row[0])
-            if size >= SHARD_BYTES:
-                close()
-    close()
-    merge(shards)
-    for shard in shards:
-        covered = shard.covered()
-        edge = np.flatnonzero(covered)
-        if len(edge):
-            new = np.ones(len(edge), bool)
-            new[1:] = (np.diff(edge) != 1) | (shard.owner[edge[1:]] != shard.owner[edge[:-1]]) | (np.diff(shard.place[edge]) != 1)
-            start = edge[new]
-            end = edge[np.append(np.flatnonzero(new)[1:], len(edge)) - 1]
-            yield from _batch({"doc_id": shard.owner[start], "start": shard.place[start], "end": shard.place[end] + length}, _RANGE)
+            last = key
+    if parts:
+        shards.append(_shard(parts, length))
+    yield from _covered_ranges(shards, length)
 
 
 _SPANS = "array<struct<start:int,end:int>>"
@@ -346,15 +364,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     long = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    found = long.mapInArrow(lambda b: _find(b, length), _ddl(_FOUND)).repartition("route").mapInArrow(_keep_shared, _ddl(_FOUND))
-    runs = session.stored(found.groupBy("doc_id").agg(F.collect_set(F.struct("key", "first", "n")).alias("runs")), "shared-runs")
-    pieces = (_of(long, runs).join(runs, "doc_id").select("doc_id", "text", "runs")
+    found = long.mapInArrow(lambda b: _find(b, length), _ddl(_FOUND)).repartition("route").mapInArrow(_keep_shared, _ddl(_SHARED))
+    runs = session.stored(found.groupBy("doc_id").agg(F.collect_set(F.struct("key", "stretch")).alias("runs")), "shared-runs")
+    pieces = (long.where(members(runs, "doc_id").contains(F.col("doc_id"))).join(runs, "doc_id").select("doc_id", "text", "runs")
               .mapInArrow(lambda b: _cut_pieces(b, length), _ddl(_PIECE)))
-    ranges = pieces.repartition("key").mapInArrow(lambda b: _find_covered(b, length), _ddl(_RANGE))
+    ranges = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _find_covered(b, length), _ddl(_RANGE))
     span = F.struct("start", "end")
     spans = session.stored(ranges.groupBy("doc_id").agg(_joined(F.array_sort(F.collect_set(span))).alias("removed")), "repeats")
 
-    bits = _members(spans)
+    bits = members(spans, "doc_id")
     hit = rows.where(bits.contains(F.col("doc_id"))).join(spans, "doc_id", "left")
     rest = rows.where(~bits.contains(F.col("doc_id"))).withColumn("removed", F.lit(None).cast(_SPANS))
     removed = F.coalesce("removed", F.array().cast(_SPANS))
@@ -368,15 +386,6 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return out.select("doc_id", "n_bytes", "removed", F.when(F.size("removed") > 0, kept).otherwise(F.col("text")).alias("kept"))
 
 
-def _members(ids: DataFrame) -> BloomFilter:
-    return BloomFilter(ids, F.col("doc_id"), min(MAX_WORDS * 64, 16 * max(1, ids.count())), 4, salt=3)
-
-
-def _of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents among ``ids`` and a few others, so that few texts are shuffled."""
-    return docs.where(_members(ids).contains(F.col("doc_id")))
-
-
 def _joined(spans):
     """Sorted spans with those that touch or overlap made one."""
     def add(acc, s):
