@@ -34,8 +34,9 @@ def _run_date(spark, root, run_date) -> dt.date:
 
 
 def _elements(spark, root, source=None):
-    elements = landed.board_job_elements(_payloads(spark, root))
-    return elements if source is None else elements.where(F.col("source") == source)
+    payloads = _payloads(spark, root)
+    # Filtered first, so that only this source's bodies are shuffled.
+    return landed.board_job_elements(payloads if source is None else payloads.where(F.col("source") == source))
 
 
 # Landed board payloads ----------------------------------------------------------

@@ -188,7 +188,7 @@ def explore_jobs(jobs: DataFrame, source: str | None = None, remote: str | None
     elif remote == "onsite":
         out = out.where(F.col("remote") == F.lit(False))
     if search:
-        pattern = "(?i)" + search
+        pattern = "(?iu)" + search
         out = out.where(F.coalesce(F.col("company").rlike(pattern), F.lit(False))
                         | F.coalesce(F.col("title").rlike(pattern), F.lit(False)))
     return out.select("job_id", "company", "title", "source", "location", "remote", "salary_min",

@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from hirescope import session
 from hirescope.functions import fields
 from hirescope.plans import backfill, run
 from hirescope.plans.sources import union_sources
 from hirescope.sources import payloads as landed, tables
 
 RUNS_SCHEMA = StructType([StructField("run_date", DateType()), StructField("table_name", StringType()),
-                          StructField("rows_appended", LongType())])
+                          StructField("rows_appended", LongType()), StructField("landed_batch", LongType())])
 TABLES = ["raw_jobs", "skill_trends", "market_metrics"]
 
 
@@ -61,31 +62,46 @@ class Warehouse:
                                            StructField("run_id", StringType())])
         return self._read(self.path(name), full)
 
-    def append(self, df: DataFrame, name: str, run_id: F.Column) -> None:
+    def _overwrite(self, df: DataFrame, path: str, by: list[str], runs: list, sort: list[str] = ()) -> None:
+        """Write ``df`` partitioned by ``by``, the last of which names the run.
+
+        A run that is redone replaces its partitions; those that its new rows
+        no longer reach are overwritten with no rows. Rebalancing clusters
+        each partition into few tasks, so a task does not write a small file
+        into every day it holds, while adaptive execution still splits a day
+        too large for one task.
+        """
+        keys = StructType([df.schema[c] for c in by])
+        old = {tuple(r) for r in self._read(path, keys).where(F.col(by[-1]).isin(runs)).distinct().collect()} if runs else set()
+        if old:
+            df = session.stored(df, "redone")
+            old -= {tuple(r) for r in df.select(*by).distinct().collect()}
+        out = df.hint("rebalance", *by)
+        if sort:
+            out = out.sortWithinPartitions(*by, *sort)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
+        for values in old:
+            part = "/".join(f"{c}={v}" for c, v in zip(by, values))
+            df.drop(*by).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/{part}")
+
+    def append(self, df: DataFrame, name: str, run_id: F.Column, runs: list[str] = ()) -> None:
         """Append rows to a stored table, partitioned by UTC day of
         ``collected_at`` and run, sorted within files by the cluster columns.
-        A replay of the same run replaces its own partitions; an empty batch
+        A replay replaces the partitions of its ``runs``; an empty batch
         writes no partition."""
         schema, required, cluster = tables.STORED[name]
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], run_id.alias("run_id"))
         run.check_required(rows, required)
-        # Rebalancing clusters each (day, run) into few tasks, so a task does
-        # not write a small file into every day it holds, while adaptive
-        # execution still splits a day too large for one task.
-        (rows.withColumn("collected_date", fields.utc_day(F.col("collected_at")))
-         .hint("rebalance", "collected_date", "run_id")
-         .sortWithinPartitions("collected_date", "run_id", *cluster)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("collected_date", "run_id").parquet(self.path(name)))
+        self._overwrite(rows.withColumn("collected_date", fields.utc_day(F.col("collected_at"))), self.path(name),
+                        ["collected_date", "run_id"], list(runs), cluster)
 
     # Staged outputs ----------------------------------------------------------
-    def stage(self, df: DataFrame, stage: str, run_dates: DataFrame) -> DataFrame:
+    def stage(self, df: DataFrame, stage: str, dates: list[dt.date]) -> DataFrame:
         """Write a stage's output per run date (replacing only those dates) and
-        read back the rows of ``run_dates``."""
+        read back the rows of ``dates``, whose partitions alone are read."""
         path = self.path("staged", stage)
-        (df.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_date").parquet(path))
-        return self._read(path, _move_last(df.schema, "run_date")).join(run_dates, "run_date", "left_semi")
+        self._overwrite(df, path, ["run_date"], dates)
+        return self._read(path, _move_last(df.schema, "run_date")).where(F.col("run_date").isin(dates))
 
     def staged(self, stage: str, schema: StructType, run_date: dt.date | None = None) -> DataFrame:
         out = self._read(self.path("staged", stage), schema)
@@ -95,8 +111,9 @@ class Warehouse:
     def runs(self) -> DataFrame:
         return self._read(self.path("runs"), _move_last(RUNS_SCHEMA, "run_date"))
 
-    def mark(self, counts: DataFrame) -> None:
-        (counts.select("table_name", "rows_appended", "run_date")
+    def mark(self, counts: DataFrame, landed_batch: int | None = None) -> None:
+        """Record completed runs, and the last landed batch that they cover."""
+        (counts.select("table_name", "rows_appended", F.lit(landed_batch).cast("long").alias("landed_batch"), "run_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(self.path("runs")))
 
@@ -131,14 +148,15 @@ def _counts(run_dates: DataFrame, **parts: DataFrame) -> DataFrame:
 
 
 def refresh_runs(spark: SparkSession, root: str, wh: Warehouse, payloads: DataFrame,
-                 run_dates: DataFrame) -> DataFrame:
+                 run_dates: DataFrame, landed_batch: int | None = None) -> DataFrame:
     """Run the daily refresh for a set of run dates in one plan, writing every
-    stored table once. ``run_dates`` must not precede a completed run."""
+    stored table once. Completed runs among them are redone; none may follow
+    the first of ``run_dates`` without being one of them."""
     # Run dates are one row per day: a small, bounded list, fixed here so
     # later steps see the same set even while markers are being written.
     dates = sorted(r[0] for r in run_dates.distinct().collect())
     if not dates:
-        return spark.createDataFrame([], RUNS_SCHEMA)
+        return wh.runs().limit(0).select("run_date", "table_name", "rows_appended")
     first = dates[0]
     run_dates = spark.createDataFrame([(d,) for d in dates], "run_date date")
     pages = tables.read(spark, root, "listing_pages")
@@ -149,20 +167,21 @@ def refresh_runs(spark: SparkSession, root: str, wh: Warehouse, payloads: DataFr
     (wh_quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(wh.path("quarantine")))
     batch = backfill.union_all_runs(payloads, pages, hits, items, run_dates)
-    cleaned = wh.stage(run.clean_postings(batch), "cleaned", run_dates)
+    cleaned = wh.stage(run.clean_postings(batch), "cleaned", dates)
     skill, market = backfill.snapshots(cleaned, len(dates))
-    skill = wh.stage(skill, "skills", run_dates)
-    market = wh.stage(market, "metrics", run_dates)
+    skill = wh.stage(skill, "skills", dates)
+    market = wh.stage(market, "metrics", dates)
     # A load before the first run's 7-day window blocks no candidate, so
     # older history is never read.
     history = run.recent_loads(_history(spark, root, wh, before=first), fields.utc(first + dt.timedelta(days=1)))
-    loaded = wh.stage(backfill.loads(cleaned, history), "loaded", run_dates)
+    loaded = wh.stage(backfill.loads(cleaned, history), "loaded", dates)
     run_id = F.date_format(F.col("run_date"), "yyyy-MM-dd")
-    wh.append(skill.withColumn("_rid", run_id), "skill_trends", F.col("_rid"))
-    wh.append(market.withColumn("_rid", run_id), "market_metrics", F.col("_rid"))
-    wh.append(loaded.withColumn("_rid", run_id), "raw_jobs", F.col("_rid"))
+    ids = [d.isoformat() for d in dates]
+    wh.append(skill, "skill_trends", run_id, ids)
+    wh.append(market, "market_metrics", run_id, ids)
+    wh.append(loaded, "raw_jobs", run_id, ids)
     counts = _counts(run_dates, raw_jobs=loaded, skill_trends=skill, market_metrics=market)
-    wh.mark(counts)
+    wh.mark(counts, landed_batch)
     return wh.runs().join(run_dates, "run_date", "left_semi").select("run_date", "table_name", "rows_appended")
 
 
@@ -201,11 +220,11 @@ def daily_refresh(spark: SparkSession, root: str, wh: Warehouse, run_date: dt.da
     tag = F.lit(run_date)
     run_dates = spark.createDataFrame([(run_date,)], "run_date date")
     batch = union_sources(payloads, pages, hits, items, run_date)
-    cleaned = wh.stage(run.clean_postings(batch).withColumn("run_date", tag), "cleaned", run_dates)
-    skill = wh.stage(run.skill_trends_snapshot(cleaned, as_of).withColumn("run_date", tag), "skills", run_dates)
-    market = wh.stage(run.market_metrics_snapshot(cleaned, as_of).withColumn("run_date", tag), "metrics", run_dates)
+    cleaned = wh.stage(run.clean_postings(batch).withColumn("run_date", tag), "cleaned", [run_date])
+    skill = wh.stage(run.skill_trends_snapshot(cleaned, as_of).withColumn("run_date", tag), "skills", [run_date])
+    market = wh.stage(run.market_metrics_snapshot(cleaned, as_of).withColumn("run_date", tag), "metrics", [run_date])
     history = _history(spark, root, wh, exclude=run_date)
-    loaded = wh.stage(run.load_raw_jobs(cleaned, history, as_of).withColumn("run_date", tag), "loaded", run_dates)
+    loaded = wh.stage(run.load_raw_jobs(cleaned, history, as_of).withColumn("run_date", tag), "loaded", [run_date])
     rid = F.lit(run_date.isoformat())
     wh.append(skill, "skill_trends", rid)
     wh.append(market, "market_metrics", rid)

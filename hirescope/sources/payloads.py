@@ -38,6 +38,12 @@ def _search_hits_shape(v: Column) -> Column:
     return has_results_hits | vget(v, "$.hits", "array<variant>").isNotNull()
 
 
+def parsed(rows: DataFrame) -> F.Column:
+    """A response body as a VARIANT; of a repeated key the last value counts."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(F.col("body"))
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Every distinct fetch of the board and search sources with a ``reason``:
     null for a good response, else the first failing check among
@@ -45,7 +51,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     Responses from non-search listing URLs are not classified."""
     rows = unique_fetches(payloads).where(
         F.col("source").isin(BOARD_SOURCES) | _is_search(F.col("source"), F.col("url")))
-    v = F.try_parse_json(F.col("body"))
+    v = parsed(rows)
     shape_ok = (F.when(F.col("source").isin("greenhouse", "ashby"), vget(v, "$.jobs", "array<variant>").isNotNull())
                 .when(F.col("source") == "lever", vget(v, "$", "array<variant>").isNotNull())
                 .otherwise(_search_hits_shape(v)))
@@ -65,7 +71,7 @@ def quarantine_failed_payloads(payloads: DataFrame) -> DataFrame:
 def good_board_payloads(payloads: DataFrame) -> DataFrame:
     """Distinct status-200 board fetches with a parsed ``v`` VARIANT body."""
     return (unique_fetches(payloads.where(F.col("source").isin(BOARD_SOURCES) & (F.col("status") == 200)))
-            .withColumn("v", F.try_parse_json(F.col("body")))
+            .transform(lambda rows: rows.withColumn("v", parsed(rows)))
             .where(F.col("v").isNotNull()))
 
 
