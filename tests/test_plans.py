@@ -73,8 +73,8 @@ def test_vocabulary_broadcast_only_under_its_bound(spark):
 
 
 class _FakeContext:
-    def __init__(self):
-        self.folder = None
+    def __init__(self, master="local[2]"):
+        self.folder, self.master = None, master
 
     def setCheckpointDir(self, folder):
         self.folder = folder
@@ -100,3 +100,12 @@ def test_checkpoint_folder_without_a_session_setting():
     first = session.checkpoint_dir(fake)
     assert first and os.path.isdir(first)
     assert session.checkpoint_dir(fake) == first
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    import pytest
+    from hirescope import session
+    fake = _FakeSession()
+    fake.sparkContext = _FakeContext("spark://head:7077")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.checkpoint_dir(fake)
