@@ -38,6 +38,29 @@ def test_cards_of_page():
     assert "blurb & more" in first["description"]
 
 
+def test_deeply_nested_page():
+    deep = "<li>" * 5000 + card("Backend Engineer", "/jobs/1", "Acme", ["Full-time", "NYC"])
+    found, = listing.cards_of_page(deep)
+    assert (found["title"], found["company"], found["location"]) == ("Backend Engineer", "Acme", "NYC")
+
+
+def test_card_is_at_most_ten_levels_above_the_name():
+    def page(levels):
+        wraps = levels - 1
+        return ('<div class="bg-beige-lighter"><div class="company-details"><b class="font-bold">Acme</b></div>' + "<p>" * wraps
+                + '<div class="job-name"><a href="/1">Engineer</a></div>' + "</p>" * wraps + "</div>")
+
+    assert [listing.cards_of_page(page(n))[0]["company"] for n in (1, 10, 11)] == ["Acme", "Acme", ""]
+
+
+def test_unclosed_and_stray_tags():
+    html = ('</b><div class="bg-beige-lighter">x<br>y</i><img src="a"><div class="job-name"><a>Engineer</div>'
+            "<style>p {}</style><noscript>off</noscript> z</div>after")
+    found, = listing.cards_of_page(html)
+    assert (found["title"], found["url"], found["description"]) == ("Engineer", "", "xyEngineer z")
+    assert listing.cards_of_page(None) == listing.cards_of_page("") == []
+
+
 def test_cards_dedup_and_enrichment(spark):
     at = dt.datetime(2026, 2, 1, 8, tzinfo=dt.timezone.utc)
     page2 = card("Backend Engineer", "/jobs/1", "Acme (S24)", ["Full-time", "Remote"]) + card(
