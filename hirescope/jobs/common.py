@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope import session
 from hirescope.functions.fields import as_date, utc, utc_day
+from hirescope.plans.refresh import Warehouse
 from hirescope.sources import tables
 
 
@@ -21,6 +23,11 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return tables.read(spark, root, name)
 
 
+def open_warehouse(spark: SparkSession, folder: str | None, name: str) -> Warehouse:
+    """The stored tables in ``folder``, or else in a fresh one under the checkpoint folder."""
+    return Warehouse(spark, folder or session.work_dir(spark, name))
+
+
 def latest_day(df: DataFrame, ts: str = "collected_at") -> dt.date | None:
     """The latest UTC day of a timestamp column (one scalar aggregate)."""
     row = df.agg(F.max(utc_day(F.col(ts))).alias("d")).first()

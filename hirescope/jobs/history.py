@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions import fields, text
 from hirescope.jobs.common import load, resolve_as_of, resolve_day
-from hirescope.operators import metrics, reports, skills
+from hirescope.operators import demand, metrics, reports, skills
 
 KEY = ["job_id", "collected_at"]
 
@@ -189,6 +189,20 @@ def posting_lifetimes(spark: SparkSession, root: str) -> DataFrame:
     return reports.posting_lifetimes(_postings(spark, root))
 
 
+def skill_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Skills that postings ask for together, and how much more often than by chance."""
+    return demand.skill_pairs(_postings(spark, root))
+
+
+def company_skill_profile(spark: SparkSession, root: str, as_of=None, days: int = 7) -> DataFrame:
+    """The skills each company asks for, over the ``days`` before ``as_of`` (default: the latest load)."""
+    postings = _postings(spark, root)
+    if as_of is None:
+        as_of = postings.agg(F.max("collected_at")).first()[0]
+    recent = reports.recent(postings, as_of, days) if as_of else postings
+    return demand.company_skill_profile(recent)
+
+
 def _recent_jobs(spark, root, as_of):
     postings = _postings(spark, root)
     as_of = resolve_as_of(as_of, postings)

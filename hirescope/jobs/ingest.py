@@ -7,18 +7,21 @@ Each function takes ``(spark, root)`` and optional parameters.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope import session
 from hirescope.functions import fields, salary, text
 from hirescope.functions.rules import LISTING_SITE_BASE
-from hirescope.jobs.common import load
+from hirescope.jobs.common import load, open_warehouse
 from hirescope.operators import normalize as norm
 from hirescope.plans import run, sources
+from hirescope.plans.refresh import Warehouse, load_history
 from hirescope.sources import listing, payloads as landed, thread
 
+log = logging.getLogger(__name__)
+
 
 def _payloads(spark, root):
     return load(spark, root, "payloads")
@@ -46,9 +49,10 @@ def ingest_board_payloads(spark: SparkSession, root: str) -> DataFrame:
     return landed.ingest_board_payloads(_payloads(spark, root))
 
 
-def quarantine_failed_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Landed responses that cannot yield postings, with the first failing reason."""
-    return landed.quarantine_failed_payloads(_payloads(spark, root))
+def quarantine_failed_payloads(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Landed responses that cannot yield postings, with the first failing reason, stored as a side table."""
+    payloads = _payloads(spark, root)
+    return open_warehouse(spark, warehouse, "quarantine").quarantine(payloads, payloads.select("run_date").distinct())
 
 
 def normalize_greenhouse(spark: SparkSession, root: str) -> DataFrame:
@@ -119,10 +123,20 @@ def salary_from_range(spark: SparkSession, root: str) -> DataFrame:
     return ab.unionByName(hn).select("source_key", "pos", "frag", "p.salary_min", "p.salary_max")
 
 
-def ingest_board_postings(spark: SparkSession, root: str, run_date=None) -> DataFrame:
-    """Software postings of landed board responses (one run date, or all)."""
+def ingest_board_postings(spark: SparkSession, root: str, run_date=None, warehouse: str | None = None) -> DataFrame:
+    """Software postings of landed board responses (one run date, or all).
+
+    They are staged as ``boards`` output, replacing that of the same dates, and
+    responses that yield nothing go to the quarantine table.
+    """
     d = fields.as_date(run_date) if run_date is not None else None
-    return sources.ingest_board_postings(_payloads(spark, root), d).drop("run_date")
+    payloads = _payloads(spark, root)
+    if d is not None:
+        payloads = payloads.where(F.col("run_date") == F.lit(d))
+    dates = [d] if d is not None else payloads.select("run_date").distinct()
+    wh = open_warehouse(spark, warehouse, "boards")
+    wh.quarantine(payloads, dates)
+    return wh.stage(sources.ingest_board_postings(payloads, d), "boards", dates).drop("run_date")
 
 
 # Listing pages and search hits -------------------------------------------------
@@ -238,22 +252,33 @@ def union_sources(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return run_batch(spark, root, _run_date(spark, root, run_date))
 
 
-def clean_postings(spark: SparkSession, root: str, run_date=None) -> DataFrame:
-    """The run's postings with their cleaned description."""
-    batch = run.clean_postings(run_batch(spark, root, _run_date(spark, root, run_date)))
-    return batch.select(*run.ROW_KEY, "job_id", "cleaned_description")
+def clean_postings(spark: SparkSession, root: str, run_date=None, warehouse: str | None = None) -> DataFrame:
+    """The run's postings with their cleaned description, staged as ``cleaned`` output."""
+    cleaned = cleaned_run(spark, root, _run_date(spark, root, run_date), open_warehouse(spark, warehouse, "cleaned"))
+    return cleaned.select(*run.ROW_KEY, "job_id", "cleaned_description")
 
 
-def cleaned_run(spark: SparkSession, root: str, run_date: dt.date) -> DataFrame:
-    """The run's cleaned batch, written once to the shared checkpoint folder.
+def cleaned_run(spark: SparkSession, root: str, run_date: dt.date, wh: Warehouse | None = None) -> DataFrame:
+    """The run's cleaned batch, staged once in the warehouse.
 
     Snapshots, dedup and validation each read the batch several times; the
     batch comes from HTML and JSON parsing in Python tasks, which Spark cannot
-    share between plan branches, so it is materialised once and every branch
-    reads the checkpoint (which also survives a lost executor).
+    share between plan branches, so it is written once and every branch reads
+    the columns it needs (which also survives a lost executor).
+    """
+    wh = wh or open_warehouse(spark, None, "cleaned")
+    batch = run.clean_postings(run_batch(spark, root, run_date))
+    return wh.stage(batch.withColumn("run_date", F.lit(run_date)), "cleaned", [run_date])
+
+
+def _append(wh: Warehouse, rows: DataFrame, stage: str, table: str, run_date: dt.date) -> DataFrame:
+    """Stage a run's rows, append them to their stored table, and return them.
+
+    Running it again replaces what the same run stored before.
     """
-    session.checkpoint_dir(spark)
-    return run.clean_postings(run_batch(spark, root, run_date)).checkpoint()
+    staged = wh.stage(rows.withColumn("run_date", F.lit(run_date)), stage, [run_date])
+    wh.append(staged, table, F.lit(run_date.isoformat()), [run_date.isoformat()])
+    return staged.drop("run_date")
 
 
 def default_as_of(run_date: dt.date) -> dt.datetime:
@@ -261,18 +286,20 @@ def default_as_of(run_date: dt.date) -> dt.datetime:
     return fields.utc(run_date + dt.timedelta(days=1))
 
 
-def skill_trends_snapshot(spark: SparkSession, root: str, run_date=None, as_of=None) -> DataFrame:
-    """One run's skill snapshot, before any dedup."""
-    d = _run_date(spark, root, run_date)
-    cleaned = cleaned_run(spark, root, d)
-    return run.skill_trends_snapshot(cleaned, fields.utc(as_of) if as_of else default_as_of(d))
+def skill_trends_snapshot(spark: SparkSession, root: str, run_date=None, as_of=None,
+                          warehouse: str | None = None) -> DataFrame:
+    """One run's skill snapshot, before any dedup, appended to ``skill_trends``."""
+    d, wh = _run_date(spark, root, run_date), open_warehouse(spark, warehouse, "skills")
+    as_of = fields.utc(as_of) if as_of else default_as_of(d)
+    return _append(wh, run.skill_trends_snapshot(cleaned_run(spark, root, d, wh), as_of), "skills", "skill_trends", d)
 
 
-def market_metrics_snapshot(spark: SparkSession, root: str, run_date=None, as_of=None) -> DataFrame:
-    """One run's market snapshot, before any dedup."""
-    d = _run_date(spark, root, run_date)
-    cleaned = cleaned_run(spark, root, d)
-    return run.market_metrics_snapshot(cleaned, fields.utc(as_of) if as_of else default_as_of(d))
+def market_metrics_snapshot(spark: SparkSession, root: str, run_date=None, as_of=None,
+                            warehouse: str | None = None) -> DataFrame:
+    """One run's market snapshot, before any dedup, appended to ``market_metrics``."""
+    d, wh = _run_date(spark, root, run_date), open_warehouse(spark, warehouse, "metrics")
+    as_of = fields.utc(as_of) if as_of else default_as_of(d)
+    return _append(wh, run.market_metrics_snapshot(cleaned_run(spark, root, d, wh), as_of), "metrics", "market_metrics", d)
 
 
 def dedup_in_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -292,12 +319,21 @@ def validate_postings(spark: SparkSession, root: str, run_date=None, as_of=None)
     d = _run_date(spark, root, run_date)
     as_of = fields.utc(as_of) if as_of else default_as_of(d)
     kept = run.load_raw_jobs(cleaned_run(spark, root, d), load(spark, root, "posting_history"), as_of)
+    run.check_required(kept)
     return kept.select(*run.ROW_KEY, "job_id", F.length("description").cast("long").alias("description_chars"))
 
 
-def load_raw_jobs(spark: SparkSession, root: str, run_date=None, as_of=None) -> DataFrame:
-    """The rows one run appends to raw_jobs (without writing them)."""
-    d = _run_date(spark, root, run_date)
+def load_raw_jobs(spark: SparkSession, root: str, run_date=None, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Append one run's new postings to ``raw_jobs``, and return them.
+
+    The log reports how many of the run's postings were loaded, and how many
+    left out because they repeat others or have no id.
+    """
+    d, wh = _run_date(spark, root, run_date), open_warehouse(spark, warehouse, "load")
     as_of = fields.utc(as_of) if as_of else default_as_of(d)
-    kept = run.load_raw_jobs(cleaned_run(spark, root, d), load(spark, root, "posting_history"), as_of)
-    return kept.select(*run.RAW_COLUMNS)
+    cleaned = cleaned_run(spark, root, d, wh)
+    kept = run.load_raw_jobs(cleaned, load_history(spark, root, wh, exclude=d), as_of)
+    loaded = _append(wh, kept, "loaded", "raw_jobs", d)
+    n = loaded.count()
+    log.info("run %s: %d postings loaded, %d duplicates or without id left out", d, n, cleaned.count() - n)
+    return loaded.select(*run.RAW_COLUMNS)

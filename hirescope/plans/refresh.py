@@ -62,7 +62,7 @@ class Warehouse:
                                            StructField("run_id", StringType())])
         return self._read(self.path(name), full)
 
-    def _overwrite(self, df: DataFrame, path: str, by: list[str], runs: list, sort: list[str] = ()) -> None:
+    def _overwrite(self, df: DataFrame, path: str, by: list[str], runs: list | DataFrame, sort: list[str] = ()) -> None:
         """Write ``df`` partitioned by ``by``, the last of which names the run.
 
         A run that is redone replaces its partitions; those that its new rows
@@ -96,7 +96,7 @@ class Warehouse:
                         ["collected_date", "run_id"], list(runs), cluster)
 
     # Staged outputs ----------------------------------------------------------
-    def stage(self, df: DataFrame, stage: str, dates: list[dt.date]) -> DataFrame:
+    def stage(self, df: DataFrame, stage: str, dates: list[dt.date] | DataFrame) -> DataFrame:
         """Write a stage's output per run date (replacing only those dates) and
         read back the rows of ``dates``, whose partitions alone are read."""
         path = self.path("staged", stage)
@@ -107,6 +107,14 @@ class Warehouse:
         out = self._read(self.path("staged", stage), schema)
         return out if run_date is None else out.where(F.col("run_date") == F.lit(run_date))
 
+    def quarantine(self, payloads: DataFrame, dates: list[dt.date] | DataFrame) -> DataFrame:
+        """Write the payloads that cannot yield postings, with the reason, as a
+        side table, and read back those of ``dates``."""
+        failed, path = landed.quarantine_failed_payloads(payloads), self.path("quarantine")
+        self._overwrite(failed, path, ["run_date"], dates)
+        stored = self._read(path, _move_last(failed.schema, "run_date"))
+        return stored.where(F.col("run_date").isin(dates)).select(failed.columns)
+
     # Run markers ---------------------------------------------------------------
     def runs(self) -> DataFrame:
         return self._read(self.path("runs"), _move_last(RUNS_SCHEMA, "run_date"))
@@ -123,8 +131,8 @@ def _move_last(schema: StructType, name: str) -> StructType:
     return StructType([f for f in schema.fields if f.name != name] + [schema[name]])
 
 
-def _history(spark: SparkSession, root: str, wh: Warehouse, before: dt.date | None = None,
-             exclude: dt.date | None = None) -> DataFrame:
+def load_history(spark: SparkSession, root: str, wh: Warehouse, before: dt.date | None = None,
+                 exclude: dt.date | None = None) -> DataFrame:
     """Load history: the shipped posting history plus raw_jobs rows of other runs."""
     stored = wh.table("raw_jobs")
     if before is not None:
@@ -163,9 +171,7 @@ def refresh_runs(spark: SparkSession, root: str, wh: Warehouse, payloads: DataFr
     hits = tables.read(spark, root, "hn_search_hits")
     items = tables.read(spark, root, "hn_items")
     payloads = payloads.join(run_dates, "run_date", "left_semi")
-    wh_quarantine = landed.quarantine_failed_payloads(payloads)
-    (wh_quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(wh.path("quarantine")))
+    wh.quarantine(payloads, dates)
     batch = backfill.union_all_runs(payloads, pages, hits, items, run_dates)
     cleaned = wh.stage(run.clean_postings(batch), "cleaned", dates)
     skill, market = backfill.snapshots(cleaned, len(dates))
@@ -173,7 +179,7 @@ def refresh_runs(spark: SparkSession, root: str, wh: Warehouse, payloads: DataFr
     market = wh.stage(market, "metrics", dates)
     # A load before the first run's 7-day window blocks no candidate, so
     # older history is never read.
-    history = run.recent_loads(_history(spark, root, wh, before=first), fields.utc(first + dt.timedelta(days=1)))
+    history = run.recent_loads(load_history(spark, root, wh, before=first), fields.utc(first + dt.timedelta(days=1)))
     loaded = wh.stage(backfill.loads(cleaned, history), "loaded", dates)
     run_id = F.date_format(F.col("run_date"), "yyyy-MM-dd")
     ids = [d.isoformat() for d in dates]
@@ -214,16 +220,14 @@ def daily_refresh(spark: SparkSession, root: str, wh: Warehouse, run_date: dt.da
     pages = tables.read(spark, root, "listing_pages")
     hits = tables.read(spark, root, "hn_search_hits")
     items = tables.read(spark, root, "hn_items")
-    day = payloads.where(F.col("run_date") == F.lit(run_date))
-    (landed.quarantine_failed_payloads(day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(wh.path("quarantine")))
+    wh.quarantine(payloads.where(F.col("run_date") == F.lit(run_date)), [run_date])
     tag = F.lit(run_date)
     run_dates = spark.createDataFrame([(run_date,)], "run_date date")
-    batch = union_sources(payloads, pages, hits, items, run_date)
+    batch = wh.stage(union_sources(payloads, pages, hits, items, run_date).withColumn("run_date", tag), "raw", [run_date])
     cleaned = wh.stage(run.clean_postings(batch).withColumn("run_date", tag), "cleaned", [run_date])
     skill = wh.stage(run.skill_trends_snapshot(cleaned, as_of).withColumn("run_date", tag), "skills", [run_date])
     market = wh.stage(run.market_metrics_snapshot(cleaned, as_of).withColumn("run_date", tag), "metrics", [run_date])
-    history = _history(spark, root, wh, exclude=run_date)
+    history = load_history(spark, root, wh, exclude=run_date)
     loaded = wh.stage(run.load_raw_jobs(cleaned, history, as_of).withColumn("run_date", tag), "loaded", [run_date])
     rid = F.lit(run_date.isoformat())
     wh.append(skill, "skill_trends", rid)
