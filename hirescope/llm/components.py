@@ -2,35 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope import session
 
+# Links of one task that are contracted together, at most (16 bytes each).
+LINKS_AT_ONCE = 1_000_000
+
+
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same nodes as ``a`` and ``b`` do: each node with the smallest of its component."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[:len(a)], ends[len(a):]
+    root = np.arange(len(nodes))
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        if (low == high).all():
+            break
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+    child = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[child], nodes[root[child]]
+
+
+def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the links of a task by few that connect the same nodes."""
+    def contracted() -> pa.RecordBatch:
+        a, b = (np.concatenate([x.column(i).to_numpy() for x in held]) for i in range(2))
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in forest(a, b)], ["a", "b"])
+
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n >= LINKS_AT_ONCE:
+            yield contracted()
+            held, n = [], 0
+    if n:
+        yield contracted()
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of ``links (a, b)``; the root is a node of its component.
+    """``(node, root)`` for every node of ``links (a, b)``, whole numbers; the root is a node of its component.
 
-    In each round every node is merged into its smallest neighbour and the
-    links between merged nodes disappear. Minima are partial aggregates, so a
-    node with very many links is never gathered in one task. Nulls and links
-    of a node to itself are ignored; repeated links change nothing.
+    In each round every node is merged into the first of its neighbours and
+    itself, in an order drawn anew, and links between merged nodes disappear;
+    a random order leaves a fixed share of the nodes even of a long chain.
+    Each task first reduces its own links to a forest, so most are gone before
+    the first shuffle. The aggregates are partial: a node with very many links
+    is never gathered in one task. Nulls and links of a node to itself are
+    ignored; repeated links change nothing.
     """
-    links = session.stored(links.select("a", "b").where("a <> b").distinct(), "links")
-    labels = session.stored(links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                            .withColumn("root", F.col("node")), "labels")
-    while not links.isEmpty():
-        parent = (links.select(F.explode(F.expr("array(struct(a AS node, b AS other), struct(b AS node, a AS other))")).alias("l"))
-                  .select("l.node", "l.other")
-                  .groupBy("node").agg(F.least("node", F.min("other")).alias("parent")))
-        parent = session.stored(parent, "parents")
-        # One step up from the parent shortens chains of minima.
-        above = parent.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
-        parent = session.stored(parent.join(above, "parent").select("node", F.col("above").alias("parent")), "parents")
-        ends = {x: parent.select(F.col("node").alias(x), F.col("parent").alias(f"{x}2")) for x in ("a", "b")}
+    both_ways = F.expr("explode(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))").alias("l")
+    links = session.stored(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b")
+                           .mapInArrow(_forests, "a long, b long"), "links")
+    merged: list[DataFrame] = []
+    while not merged or not links.isEmpty():
+        order = lambda node: F.xxhash64(F.lit(len(merged)), F.col(node))
+        first = F.when(order("node") > F.min(order("other")), F.min_by("other", order("other"))).otherwise(F.col("node"))
+        parents = session.stored(links.select(both_ways).select("l.*").groupBy("node").agg(first.alias("parent")), "parents")
+        ends = {x: parents.select(F.col("node").alias(x), F.col("parent").alias(f"{x}2")) for x in ("a", "b")}
         links = session.stored(links.join(ends["a"], "a").join(ends["b"], "b").where("a2 <> b2")
-                               .select(F.greatest("a2", "b2").alias("a"), F.least("a2", "b2").alias("b")).distinct(), "links")
-        labels = session.stored(
-            labels.join(parent.select(F.col("node").alias("root"), "parent"), "root", "left")
-            .select("node", F.coalesce("parent", "root").alias("root")), "labels")
-    return labels
+                               .select(F.col("a2").alias("a"), F.col("b2").alias("b")).mapInArrow(_forests, "a long, b long"), "links")
+        merged.append(parents)
+    # A parent of one round is a node of the next, unless it is a root already.
+    roots = merged.pop().withColumnRenamed("parent", "root")
+    while merged:
+        later = roots.withColumnRenamed("node", "parent")
+        roots = merged.pop().join(later, "parent", "left").select("node", F.coalesce("root", "parent").alias("root"))
+    return session.stored(roots, "roots")
