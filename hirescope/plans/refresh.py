@@ -27,8 +27,8 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from hirescope import session
 from hirescope.functions import fields
-from hirescope.plans import backfill, run
-from hirescope.plans.sources import union_sources
+from hirescope.plans import audit, backfill, run
+from hirescope.plans.sources import listing_cards, union_sources
 from hirescope.sources import payloads as landed, tables
 
 RUNS_SCHEMA = StructType([StructField("run_date", DateType()), StructField("table_name", StringType()),
@@ -210,8 +210,9 @@ def backfill_history(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame
 
 def daily_refresh(spark: SparkSession, root: str, wh: Warehouse, run_date: dt.date,
                   as_of: dt.datetime | None = None) -> DataFrame:
-    """One run end to end. A completed run is not redone: its recorded
-    counts are returned, so a replay never stores a row twice."""
+    """One run end to end, with its counts per stage staged as ``audit``. A
+    completed run is not redone: its recorded counts are returned, so a replay
+    never stores a row twice."""
     done = wh.runs().where(F.col("run_date") == F.lit(run_date))
     if done.limit(1).count() > 0:
         return done.select("table_name", "rows_appended")
@@ -228,6 +229,9 @@ def daily_refresh(spark: SparkSession, root: str, wh: Warehouse, run_date: dt.da
     skill = wh.stage(run.skill_trends_snapshot(cleaned, as_of).withColumn("run_date", tag), "skills", [run_date])
     market = wh.stage(run.market_metrics_snapshot(cleaned, as_of).withColumn("run_date", tag), "metrics", [run_date])
     history = load_history(spark, root, wh, exclude=run_date)
+    counted = audit.run_audit(payloads.where(F.col("run_date") == tag), listing_cards(pages, payloads, run_date),
+                              cleaned, history, as_of, skill, market)
+    wh.stage(counted.withColumn("run_date", tag), "audit", [run_date])
     loaded = wh.stage(run.load_raw_jobs(cleaned, history, as_of).withColumn("run_date", tag), "loaded", [run_date])
     rid = F.lit(run_date.isoformat())
     wh.append(skill, "skill_trends", rid)

@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirescope.jobs import refresh
 from hirescope.plans import refresh as plans
@@ -62,6 +63,14 @@ def test_daily_refresh_rerun_stores_nothing_twice(spark, small, scratch):
     assert again == first
     assert {t: wh.table(t).count() for t in plans.TABLES} == sizes
     assert sizes == first
+    counted = wh.staged("audit", StructType.fromDDL("stage string, measure string, n long, run_date date"), day)
+    found = {(r.stage, r.measure): r.n for r in counted.collect()}
+    assert {t: found["load", t] for t in plans.TABLES} == first
+    taken_in = sum(n for (_, measure), n in found.items() if measure.startswith("jobs_"))
+    dropped = sum(found["load", m] for m in ("in_run_duplicates", "recent_duplicates", "null_ids"))
+    # The stored history already has all of this day's postings.
+    assert (taken_in, dropped, first["raw_jobs"]) == (3, 3, 0)
+    assert {(r.stage, r.measure): r.n for r in refresh.run_audit(spark, small, day).collect()} == found
 
 
 def test_backfill_resumes_after_a_stop_and_matches_streaming(spark, small, tmp_path):
