@@ -127,25 +127,28 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, rank: np.ndarray, most:
 
     Kasai: going through the text, the next suffix shares at least one byte
     less than this one did. Many stretches of the text advance side by side.
+    The order settles little more than ``most`` bytes, so where that many were
+    shared, this holds only if the suffix before has also moved on by one.
     """
     n = len(data)
     padded = np.concatenate([data, np.zeros(most + 1, np.uint8)])
     lanes = min(LANES, n)
     steps = -(-n // lanes)
-    shared, lcp = np.zeros(lanes, np.int64), np.zeros(n, np.int64)
+    shared, lcp, last = np.zeros(lanes, np.int64), np.zeros(n, np.int64), np.full(lanes, -1)
     for step in range(steps):
         at = np.arange(lanes) * steps + step
         lane = np.flatnonzero(at < n)
         at = at[lane]
         before = order[np.maximum(rank[at] - 1, 0)]
-        have = np.where(rank[at] > 0, np.maximum(shared[lane] - 1, 0), 0)
+        known = (rank[at] > 0) & ((shared[lane] < most) | (before == last[lane] + 1))
+        have = np.where(known, np.maximum(shared[lane] - 1, 0), 0)
         going = np.flatnonzero((rank[at] > 0) & (have < most))
         while len(going):
             a, b = at[going] + have[going], before[going] + have[going]
             going = going[(np.maximum(a, b) < n) & (padded[a] == padded[b])]
             have[going] += 1
             going = going[have[going] < most]
-        shared[lane] = have
+        shared[lane], last[lane] = have, before
         lcp[rank[at]] = have
     return lcp
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -67,6 +68,18 @@ def test_suffixes_and_prefixes():
         assert lcp[i] == next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def test_prefixes_of_passages_longer_than_the_order():
+    rng = random.Random(5)
+    for _ in range(8):
+        passages = ["".join(rng.choices("ab", k=rng.randrange(64, 77))) for _ in range(60)]
+        text = "".join(rng.choice(passages) + "".join(rng.choices("abc", k=rng.randrange(1, 9))) for _ in range(500))
+        data = np.frombuffer(text.encode(), np.uint8)
+        order, rank = substring_dedup.suffix_array(data, 50)
+        lcp = substring_dedup.common_prefixes(data, order, rank, 50)
+        strings = [text[i:i + 50] for i in order]
+        assert [int(n) for n in lcp[1:]] == [len(os.path.commonprefix(pair)) for pair in zip(strings, strings[1:])]
+
+
 def test_shards_merge_by_string(monkeypatch):
     text = "".join(random.Random(1).choices("abcd", k=400)).encode()
     shards = [substring_dedup.Shard([text[:200]], np.array([5]), 50), substring_dedup.Shard([text[100:300]], np.array([3]), 50)]
