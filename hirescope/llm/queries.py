@@ -56,9 +56,9 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
-    """Unigram tokens of every document, and characters to a token."""
+    """Tokens that the model makes of every document, and characters to a token."""
     docs = _table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    counted = token_count.count_tokens(docs, model or _tokenizer("piece_bpe_32k.model"))
+    counted = token_count.count_tokens(docs, model or _tokenizer("piece_bpe_32k.model"), unigram=False)
     n_chars = F.length("text").cast("long")
     return counted.select("doc_id", n_chars.alias("n_chars"), "n_tokens",
                           F.try_divide(n_chars, "n_tokens").alias("chars_per_token"))

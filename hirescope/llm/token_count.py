@@ -1,12 +1,14 @@
-"""How many tokens a unigram tokenizer makes of a text, without making them.
+"""How many tokens a tokenizer makes of a text.
 
-An Aho-Corasick automaton reports every vocabulary piece that ends at a
+A model's own tokens are counted word by word, each distinct word once. For a
+unigram vocabulary they need not be made: an Aho-Corasick automaton reports every vocabulary piece that ends at a
 position of a word. Dynamic programming over the positions carries the best
 score and the number of pieces behind it, and nothing else.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import pandas as pd
@@ -103,15 +105,57 @@ def load(path: str) -> UnigramCounter:
     return UnigramCounter(pieces, any(model.is_byte(i) for i in ids))
 
 
-def count_tokens(docs: DataFrame, model: str, text: str = "text", into: str = "n_tokens") -> DataFrame:
-    """The rows of ``docs`` with the number of unigram tokens of the whole text.
+class ModelCounter:
+    """Counts of the tokens that a sentencepiece model itself makes, by its own merges or scores."""
+
+    def __init__(self, path: str):
+        import sentencepiece
+
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
+        # Words can be counted apart if no piece reaches into the next one and the text is taken as it is.
+        sample = "  a \u3000 \u2460  "
+        self.apart = (self.model.normalize(sample) == (" " + sample).replace(" ", SPACE)
+                      and not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces))
+        self.known: dict[str, int] = {SPACE: 1}
+
+    def text(self, text: str | None) -> int:
+        """The tokens of a text; a word is taken together with the spaces before it."""
+        if not text:
+            return 0
+        if not self.apart:
+            return len(self.model.encode(text))
+        known = self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+            known[SPACE] = 1
+        total = 0
+        for w in re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE)):
+            n = known.get(w)
+            if n is None:
+                # The model puts the first space before the word itself.
+                n = known[w] = len(self.model.encode(w[1:]))
+            total += n
+        return total
+
+
+@lru_cache(2)
+def load_model(path: str) -> ModelCounter:
+    return ModelCounter(path)
+
+
+def count_tokens(docs: DataFrame, model: str, text: str = "text", into: str = "n_tokens", unigram: bool = True) -> DataFrame:
+    """The rows of ``docs`` with the number of tokens of the whole text.
 
     ``model`` is the path of a sentencepiece model file that every executor
-    has. A null or empty text has none. An existing column ``into`` is replaced.
+    has. With ``unigram`` its pieces and scores are taken as a unigram
+    vocabulary, which is right for unigram models only; without, the tokens
+    are those that the model itself makes, whatever its type. A null or empty
+    text has none. An existing column ``into`` is replaced.
     """
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        counter = load(model)
+        counter = load(model) if unigram else load_model(model)
         return pd.Series([counter.text(t) for t in texts], dtype="int64")
 
     return docs.withColumn(into, count(F.col(text)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 
-from hirescope.llm import bpe, token_count
+from hirescope.llm import bpe, queries, token_count
 
 TEXTS = [None, "", " ", "Hello, World's 123 ½²", "é É ñ straße ẞ İstanbul ǅ", "é Å ﬁ Ως ΑΣ", "don't we'll 'sabc ''d",
          "a b\u0085c d\x1ce", "日本語 テスト 한국어 👍🏽", "<|endoftext|> x<|startoftext|>y <|END|> <", "x" * 30000,
@@ -73,6 +73,16 @@ def test_counts_match_a_unigram_tokenizer(spark):
     assert got == {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
 
 
+def test_counts_match_the_model_itself(spark, tmp_path):
+    import sentencepiece
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, texts = sentencepiece.SentencePieceProcessor(model_file=path), [*_texts(), "  ", "▁", "a ▁ b   ", "\n x"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r["n_tokens"] for r in queries.token_counts(spark, str(tmp_path), path).collect()}
+    assert got == {i: len(model.encode(t or "")) for i, t in enumerate(texts)}
+    assert token_count.load_model(path).apart
+
+
 def test_ties_and_unknown_runs():
     rng = random.Random(2)
     for _ in range(60):
