@@ -9,6 +9,7 @@ their entropy; harmless kinds of string are suppressed by an allow list.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -38,7 +39,10 @@ class CharacterClass:
     bits: float
 
 
-CLASSES = (CharacterClass("0-9a-fA-F", 3.1), CharacterClass("A-Za-z0-9+/_-", 3.85))
+# The fewer characters a random string draws from, the lower its entropy. The bounds of the
+# two middle classes leave out about one random string of 20 characters in a hundred.
+CLASSES = (CharacterClass("0-9a-fA-F", 3.1), CharacterClass("a-z0-9", 3.4), CharacterClass("A-Z0-9", 3.3),
+           CharacterClass("A-Za-z0-9+/_-", 3.85))
 WINDOW = 20
 # Whole strings that are never secrets: words, numbers, and words joined by marks.
 ALLOWED = (r"[A-Z]?[a-z]+", r"[A-Z]+", r"[0-9]+", r"(?:[A-Za-z]+[-_/+])+[A-Za-z]*")
@@ -104,6 +108,7 @@ def _entropy_span(value: Column, window: int, bits: float) -> Column:
 
 def _random_strings(text: Column, rank: int, classes: Sequence[CharacterClass], window: int,
                     allowed: Sequence[str]) -> Column:
+    """Random strings of any class; those that overlap are one."""
     spans = F.array().cast(f"array<{SPAN}>")
     for c in classes:
         run = f"[{c.characters}]{{{window},}}"
@@ -121,7 +126,19 @@ def _random_strings(text: Column, rank: int, classes: Sequence[CharacterClass],
             (s["run"]["start"] + s["at"]["first"] - 1).alias("start"), F.lit(rank).alias("rank"),
             F.lit("entropy").alias("kind"), (s["run"]["start"] + s["at"]["last"]).alias("end")))
         spans = F.concat(spans, F.when(text.rlike(run), random).otherwise(F.array().cast(f"array<{SPAN}>")))
-    return F.array_distinct(spans)
+
+    def join(acc: Column, s: Column) -> Column:
+        last = F.element_at(acc, -1)
+        grown = last.withField("end", F.greatest(last["end"], s["end"]))
+        return (F.when(F.size(acc) == 0, F.array(s))
+                .when(s["start"] < last["end"], F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(grown)))
+                .otherwise(F.concat(acc, F.array(s))))
+
+    none = F.array().cast(f"array<{SPAN}>")
+    # Most texts have no run of any class, and are done after one look. Single characters match faster than ranges.
+    every = [x for x in map(chr, range(128)) if any(re.match(f"[{c.characters}]", x) for c in classes)]
+    any_run = f"[{''.join(map(re.escape, every))}]{{{window},}}"
+    return F.when(text.rlike(any_run), F.aggregate(F.array_sort(spans), none, join)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", classes: Sequence[CharacterClass] = CLASSES,
