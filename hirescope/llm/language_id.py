@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents that a model is learned from, at most about so many.
-SAMPLE_DOCS = 20_000
+# Labelled documents that a model is learned from, about so many, and so many of each language at
+# least. A language with fewer is learned from all of its documents.
+SAMPLE_DOCS, LANGUAGE_DOCS = 20_000, 500
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
 # A script counts as a language's own from this share of its letters.
@@ -149,16 +150,25 @@ class LanguageModel:
                    for i, j in zip(cut[:-1], cut[1:])]
 
 
-def learn(docs: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
-    """A model of every language in ``lang``, from about ``sample_docs`` documents at most.
+def learn(docs: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = SAMPLE_DOCS,
+          language_docs: int = LANGUAGE_DOCS) -> LanguageModel:
+    """A model of every language in ``lang``, from a sample of about ``sample_docs`` documents.
 
-    The sample is drawn by a hash of the text, so it is the same on every run.
-    Rows with a null text or language teach nothing. What reaches the driver
-    is bounded by the number of languages, not of documents.
+    Rare languages are sampled at a higher rate: each is learned from about
+    ``language_docs`` documents at least, or from all if it has fewer. The
+    sample is drawn by a hash of the text, so it is the same on every run, and
+    it always has the text with a language's smallest hash, however often
+    texts repeat. Rows with a null language or without a letter teach nothing.
+    What reaches the driver is bounded by the number of languages, not of
+    documents.
     """
-    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
-    share = min(1.0, sample_docs / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min(place).alias("least")).collect()
+    share = sample_docs / max(1, sum(r["n"] for r in sizes))
+    upto = [(r["lang"], max(r["least"], int(min(1.0, max(share, language_docs / r["n"])) * (1 << 40)))) for r in sizes]
+    upto = docs.sparkSession.createDataFrame(upto, "lang string, upto long")
+    rows = rows.join(F.broadcast(upto), "lang").where(place <= F.col("upto")).select("text", "lang")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, np.ndarray] = {}

@@ -46,3 +46,13 @@ def test_path_is_the_best_of_all():
         value = lambda p: sum(scores[i, x] for i, x in enumerate(p)) - 2.5 * sum(a != b for a, b in zip(p, p[1:]))
         best = max(map(value, itertools.product(range(3), repeat=6)))
         assert abs(value(model.label(scores, 2.5)) - best) < 1e-9
+
+
+def test_rare_languages_are_learned_from_large_tables(spark):
+    # The words are made up for the test.
+    common = spark.range(20_000).selectExpr("concat('the common words ', id) as text", "'en' as lang")
+    rare = spark.range(3).selectExpr("concat('слова редкие ', id) as text", "'ru' as lang")
+    copies = spark.range(4000).selectExpr("'οι ίδιες λέξεις' as text", "'el' as lang")
+    docs = common.unionByName(rare).unionByName(copies)
+    model = language_id.learn(docs, sample_docs=20, language_docs=5)
+    assert model.languages == ["el", "en", "ru"]
