@@ -21,10 +21,11 @@ from hirescope.llm import bpe, decontamination, language_id, ngram_join, secret_
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without any text in a known language.
 
-    The languages are those that the documents are labelled with.
+    The languages are those that the documents are labelled with. A text with
+    no letter of a script that one of them uses is in none of them.
     """
     found = language_id.identify(docs, language_id.learn(docs))
-    return _only(docs, found.where(F.col("lang_pred") != language_id.UNDETERMINED))
+    return _only(docs, found.where("known > 0"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -63,6 +63,7 @@ class Letters:
     trigram: np.ndarray      # bucket of the trigram around each letter
     word_start: np.ndarray   # index of each word's first letter
     script: np.ndarray       # of each word's first letter
+    letter_script: np.ndarray
     begin: np.ndarray        # first and last character of each word in its text
     end: np.ndarray
     text_words: np.ndarray   # where each text's words start; one more entry at the end
@@ -87,7 +88,7 @@ def letters_of(texts: list[str | None]) -> Letters:
     begins = at[first]
     text_words = np.searchsorted(begins, offsets)
     base = np.repeat(offsets[:-1], np.diff(text_words))
-    return Letters((h >> np.uint32(17)).astype(np.int64), first, script[begins], begins - base, last + 1 - base, text_words)
+    return Letters((h >> np.uint32(17)).astype(np.int64), first, script[begins], script[at], begins - base, last + 1 - base, text_words)
 
 
 class LanguageModel:
@@ -102,8 +103,9 @@ class LanguageModel:
         # Unseen trigrams share what half an occurrence in each bucket would give.
         self.scores = np.log((grams + 0.5) / (total + 0.5 * BUCKETS)).astype(np.float32).T.copy()
         uses = scripts >= SCRIPT_SHARE * np.maximum(1, scripts.sum(1, keepdims=True))
+        self.used = uses.any(0)
         # A script that no language uses excludes none.
-        self.candidates = (uses | ~uses.any(0)).T.copy()
+        self.candidates = (uses | ~self.used).T.copy()
 
     def label(self, scores: np.ndarray, penalty: float) -> np.ndarray:
         """The language of each word on the best path."""
@@ -131,8 +133,8 @@ class LanguageModel:
             at = came[i, at]
         return path
 
-    def spans(self, texts: list[str | None], penalty: float) -> Iterator[list[tuple[int, int, str, int]]]:
-        """For each text its stretches of one language: start, end, language and letters."""
+    def spans(self, texts: list[str | None], penalty: float) -> Iterator[list[tuple[int, int, str, int, int]]]:
+        """For each text its stretches of one language: start, end, language, letters, and those of a script in use."""
         found = letters_of(texts)
         if not len(found.trigram) or not self.languages:
             yield from ([] for _ in texts)
@@ -140,13 +142,15 @@ class LanguageModel:
         scores = np.add.reduceat(self.scores[found.trigram], found.word_start, axis=0).astype(float)
         scores = np.where(self.candidates[found.script], scores, scores.min(1, keepdims=True) - 2 * penalty)
         size = np.diff(np.append(found.word_start, len(found.trigram)))
+        used = np.add.reduceat(self.used[found.letter_script].astype(int), found.word_start)
         for a, b in zip(found.text_words[:-1], found.text_words[1:]):
             if a == b:
                 yield []
                 continue
             path = self.label(scores[a:b], penalty)
             cut = np.concatenate([[0], np.flatnonzero(np.diff(path)) + 1, [b - a]])
-            yield [(int(found.begin[a + i]), int(found.end[a + j - 1]), self.languages[path[i]], int(size[a + i:a + j].sum()))
+            yield [(int(found.begin[a + i]), int(found.end[a + j - 1]), self.languages[path[i]], int(size[a + i:a + j].sum()),
+                    int(used[a + i:a + j].sum()))
                    for i, j in zip(cut[:-1], cut[1:])]
 
 
@@ -195,13 +199,15 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", sample_docs:
 
 def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text",
              penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """``(doc_id, lang_pred, score, spans)`` for every whole text.
+    """``(doc_id, lang_pred, score, spans, known)`` for every whole text.
 
     ``spans`` are the stretches of one language (``start``, ``end`` in
     characters from 0, end exclusive, and ``lang``). ``lang_pred`` is the
     language with the most letters, the first by name of equal ones, and
-    ``score`` its share of all letters. A text that is null or has no letter
-    gets ``und``, score 0 and no spans. Repeated rows stay.
+    ``score`` its share of all letters. ``known`` is the share of letters in
+    scripts that some learned language uses; where it is 0, the label is only
+    the nearest guess. A text that is null or has no letter gets ``und``, score
+    and ``known`` 0 and no spans. Repeated rows stay.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
@@ -210,18 +216,20 @@ def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                best, share, spans = [], [], []
+                best, share, spans, known = [], [], [], []
                 for found in model.spans(part.column("text").to_pylist(), penalty):
                     letters: dict[str, int] = {}
-                    for _, _, language, n in found:
+                    for _, _, language, n, _ in found:
                         letters[language] = letters.get(language, 0) + n
                     top = min(letters, key=lambda x: (-letters[x], x), default=UNDETERMINED)
                     best.append(top)
                     share.append(letters[top] / sum(letters.values()) if letters else 0.0)
-                    spans.append([{"start": a, "end": b, "lang": x} for a, b, x, _ in found])
+                    spans.append([{"start": a, "end": b, "lang": x} for a, b, x, _, _ in found])
+                    known.append(sum(f[4] for f in found) / sum(letters.values()) if letters else 0.0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(best, pa.string()), pa.array(share, pa.float64()), pa.array(spans, span)],
-                    ["doc_id", "lang_pred", "score", "spans"])
+                    [part.column("doc_id"), pa.array(best, pa.string()), pa.array(share, pa.float64()), pa.array(spans, span),
+                     pa.array(known, pa.float64())],
+                    ["doc_id", "lang_pred", "score", "spans", "known"])
 
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, "
-                                "spans array<struct<start:int,end:int,lang:string>>")
+                                "spans array<struct<start:int,end:int,lang:string>>, known double")

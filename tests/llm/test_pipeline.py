@@ -35,6 +35,15 @@ def test_each_stage_takes_effect(spark, medium):
                     "secrets": {5003}, "tokens": {5003}}
 
 
+def test_texts_in_unknown_scripts_are_dropped(spark, medium):
+    # The texts are made up for the test.
+    texts = [("en", "the quick brown fox"), ("fr", "le renard brun saute"), (None, "敏捷的棕色狐狸跳过懒狗"), (None, "สุนัขจิ้งจอก"),
+             (None, "狐狸 and the dog"), (None, "the lazy dog"), (None, "12 !")]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    kept = corpus_pipeline.known_language(spark, docs, medium)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 4, 5]
+
+
 def test_no_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
