@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from hirescope import session
 from hirescope.llm import bpe, decontamination, language_id, ngram_join, secret_scan
 
+# Tells rows apart within a stage, whatever their ids.
+KEY = "__row_key"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without any text in a known language.
@@ -24,20 +27,25 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     The languages are those that the documents are labelled with. A text with
     no letter of a script that one of them uses is in none of them.
     """
-    found = language_id.identify(docs, language_id.learn(docs))
-    return _only(docs, found.where("known > 0"))
+    rows = _keyed(docs)
+    found = language_id.identify(rows, language_id.learn(rows), doc_id=KEY)
+    return _only(rows, found.where("known > 0"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document of the smallest id of each near-duplicate group."""
-    groups = ngram_join.near_duplicates(docs)
-    return _only(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    """Keeps one document of each near-duplicate group: that of the smallest id, if any has one."""
+    rows = _keyed(docs)
+    groups = ngram_join.near_duplicates(rows, doc_id=KEY).select(F.col("doc_id").alias(KEY), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)
+    first = groups.join(rows.select(KEY, "doc_id"), KEY).groupBy("component_id").agg(F.min(order).alias("first"))
+    return _only(rows, first.select(F.col(f"first.{KEY}").alias("doc_id")))
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    return _only(docs, decontamination.benchmark_hits(docs, benchmark).where("n_hit = 0"))
+    rows = _keyed(docs)
+    return _only(rows, decontamination.benchmark_hits(rows, benchmark, doc_id=KEY).where("n_hit = 0"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +72,14 @@ STAGES = [
 ]
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``, and those without an id."""
-    ids = kept.where("doc_id is not null").select("doc_id").distinct()
-    with_id = docs.join(ids, "doc_id", "left_semi")
-    return with_id.select(docs.columns).unionByName(docs.where("doc_id is null"))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own, stored so that it stays the same."""
+    return session.stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The keyed rows whose key is a ``doc_id`` of ``kept``, without the key."""
+    return rows.join(kept.select(F.col("doc_id").alias(KEY)), KEY, "left_semi").drop(KEY)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -44,6 +44,17 @@ def test_texts_in_unknown_scripts_are_dropped(spark, medium):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 4, 5]
 
 
+def test_rows_without_an_own_id_are_judged_too(spark, medium):
+    # The texts are made up for the test.
+    benchmark = spark.read.parquet(f"{medium}/benchmark.parquet").where("length(text) > 150").first()["text"]
+    text = "a quick brown fox jumps over one lazy dog while seven other animals watch from the hill"
+    rows = [(None, "en", text), (None, "en", text), (7, "en", text), (7, "en", text), (None, None, "12 !"), (None, "en", benchmark)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = corpus_pipeline.session.stored(stage(spark, docs, medium), "test")
+    assert [tuple(r) for r in docs.collect()] == [(7, "en", text)]
+
+
 def test_no_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
