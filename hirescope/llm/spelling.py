@@ -14,16 +14,19 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope import session
-from hirescope.llm.bitsets import members
 
 LETTERS = "A-Za-zÀ-ÿ"
 # Symbols that letters are hashed to. More give longer neighbourhoods, fewer give more pairs to compare.
-SYMBOLS = "abcdefgh"
+SYMBOLS = 8
+# Base of the polynomial hash of reduced words. Words that meet by chance are told apart by their spelling.
+BASE = 0x9E3779B97F4A7C15
 # Characters searched at a time, and distinct words that a task counts before it passes them on.
 SLICE_CHARS, COUNTED_WORDS = 1_000_000, 400_000
 
@@ -60,32 +63,51 @@ def count_words(docs: DataFrame, text: str = "text", shortest: int = 5, letters:
     return docs.select(F.col(text).alias("text")).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def reduced(word: str | Column) -> Column:
-    """The word with each letter hashed to one of the symbols."""
-    symbol = lambda c: F.substring(F.lit(SYMBOLS), F.ascii(c) % len(SYMBOLS) + 1, F.lit(1))
-    return F.array_join(F.transform(F.split(word, ""), symbol), "")
+def half_neighbourhoods(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``(own, keys)`` for words of one length: the hash of each reduced word, and those of strings around it.
 
-
-def neighbourhood(form: str | Column) -> Column:
-    """All strings over the symbols within one edit of a reduced form, itself included."""
-    form = F.col(form) if isinstance(form, str) else form
-    symbols = F.array(*map(F.lit, SYMBOLS))
-    places = F.sequence(F.lit(1), F.length(form))
-    head = lambda i: F.substring(form, F.lit(1), i - 1)
-    tail = lambda i: F.substring(form, i, F.length(form))
-    written = lambda at, skip: F.flatten(F.transform(at, lambda i: F.transform(symbols, lambda s: F.concat(head(i), s, tail(i + skip)))))
-    return F.array_distinct(F.concat(
-        F.transform(places, lambda i: F.concat(head(i), tail(i + 1))), written(places, 1),
-        written(F.sequence(F.lit(1), F.length(form) + 1), 0)))
+    The strings are the reduced word, those with one letter less, and those
+    with one letter replaced by a later symbol. The other half of the
+    neighbourhood would find the same pairs again, from their other word.
+    Repeated keys of a word are masked.
+    """
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
+    symbol = codes.astype(np.uint64) % np.uint64(SYMBOLS)
+    power = np.array([pow(BASE, i, 1 << 64) for i in range(codes.shape[1])], np.uint64)
+    term = (symbol + np.uint64(1)) * power
+    upto = np.cumsum(term, 1, dtype=np.uint64)
+    own = upto[:, -1:]
+    # Letters after a deleted one move up by one place.
+    less = upto - term + (own - upto) * np.uint64(pow(BASE, -1, 1 << 64))
+    later = [np.where(symbol + np.uint64(k) < SYMBOLS, own + np.uint64(k) * power, own) for k in range(1, SYMBOLS)]
+    keys = np.sort(np.concatenate([own, less, *later], 1), 1)
+    return own[:, 0], np.ma.array(keys, mask=np.diff(keys, prepend=~keys[:, :1]) == 0)
+
+
+def _keyed(batches: Iterator[pa.RecordBatch], around: bool) -> Iterator[pa.RecordBatch]:
+    """``(key, word, n, own)``: each word with its own key, or with all keys ``around`` it."""
+    for batch in batches:
+        length = pc.utf8_length(batch.column("word")).to_numpy()
+        for size in np.unique(length):
+            rows = np.flatnonzero(length == size)
+            for at in range(0, len(rows), 2000):
+                part = batch.take(pa.array(rows[at:at + 2000]))
+                own, keys = half_neighbourhoods(part.column("word").to_pylist())
+                row, column = np.nonzero(~np.ma.getmaskarray(keys)) if around else (np.arange(len(own)), None)
+                key = keys.data[row, column] if around else own
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *part.take(pa.array(row)).columns, pa.array(key == own[row])],
+                                                 ["key", "word", "n", "own"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """``(word, n, near, near_n)``: every ordered pair of near words of ``words (word, n)``."""
-    words = session.stored(words.select("word", "n", reduced("word").alias("form")), "reduced-words")
-    known = members(words.select("form").distinct(), "form")
-    around = words.select("word", "n", F.explode(neighbourhood("form")).alias("form")).where(known.contains(F.col("form")))
-    other = words.select("form", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return around.join(other, "form").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
+    """``(word, n, near, near_n)``: every pair of near words of ``words (word, n)``, in both orders."""
+    around, other = (words.select("word", "n").mapInArrow(lambda b, x=x: _keyed(b, x), "key long, word string, n long, own boolean")
+                     for x in (True, False))
+    other = other.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    met = around.join(other, "key").where((~F.col("own") | (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
+    ends = [F.struct(F.col(a).alias("word"), F.col(f"{a}_n").alias("n"), F.col(b).alias("near"), F.col(f"{b}_n").alias("near_n"))
+            for a, b in (("word", "near"), ("near", "word"))]
+    return met.withColumnRenamed("n", "word_n").select(F.explode(F.array(*ends)).alias("p")).select("p.*")
 
 
 def spelling_variants(docs: DataFrame, text: str = "text", shortest: int = 5, least: int = 3, ratio: float = 2) -> DataFrame:

@@ -63,8 +63,12 @@ def test_no_texts(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "text string")).count() == 0
 
 
-def test_neighbourhood_is_complete(spark):
-    form = "abba"
-    got = spark.createDataFrame([(form,)], "form string").select(spelling.neighbourhood("form")).first()[0]
-    edits = {form[:i] + form[i + 1:] for i in range(4)} | {form[:i] + s + form[i + k:] for i in range(5) for k in (0, 1) for s in spelling.SYMBOLS if i + k <= 4}
-    assert sorted(got) == sorted(edits)
+def test_near_words_share_a_key():
+    rng = random.Random(1)
+    for _ in range(300):
+        a = "".join(rng.choices("abcdefghijkß", k=rng.randrange(2, 30)))
+        at, c = rng.randrange(len(a)), rng.choice("abcxyz")
+        for b in (a[:at] + c + a[at + 1:], a[:at] + c + a[at:]):
+            (own_a, keys_a), (own_b, keys_b) = (spelling.half_neighbourhoods([w]) for w in (a, b))
+            assert own_a[0] in keys_b.compressed() or own_b[0] in keys_a.compressed()
+            assert len(set(keys_b.compressed())) == len(keys_b.compressed())
