@@ -101,7 +101,7 @@ class WordTable:
 
 
 @lru_cache(2)
-def _table(path: str) -> WordTable:
+def word_table(path: str) -> WordTable:
     return WordTable(path)
 
 
@@ -118,7 +118,7 @@ def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str =
         for batch in batches:
             for at in range(0, len(batch), BATCH_TEXTS):
                 part = batch.slice(at, BATCH_TEXTS)
-                ids = _table(tokenizer).encode(part.column("text").to_pylist())
+                ids = word_table(tokenizer).encode(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
@@ -136,7 +136,7 @@ def decode(tokens: DataFrame, tokenizer: str, doc_id: str = "doc_id", ids: str =
             for at in range(0, len(batch), BATCH_TEXTS):
                 part = pa.RecordBatch.from_arrays([c.take(pa.array(range(at, min(at + BATCH_TEXTS, len(batch)))))
                                                    for c in batch.columns], batch.schema.names)
-                text = _table(tokenizer).decode(part.column("ids"))
+                text = word_table(tokenizer).decode(part.column("ids"))
                 yield pa.RecordBatch.from_arrays([*part.columns, text], ["doc_id", "ids", "decoded"])
 
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.llm import (
-    bpe, chat, decontamination, language_id, neighbours, ngram_join, secret_scan, substring_dedup, token_count, url_filter,
+    bpe, chat, decontamination, language_id, neighbours, ngram_join, packing, secret_scan, substring_dedup, token_count, url_filter,
 )
 
 # The longest rule that covers a URL decides.
@@ -73,6 +73,11 @@ def encoded_documents(spark: SparkSession, root: str, tokenizer: str | None = No
                          _sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
+def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2048."""
+    return packing.pack_documents(_table(spark, root, "documents"), tokenizer or _tokenizer("word_bpe_49k.json"), with_ids=False)
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = _table(spark, root, "embeddings")
