@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.llm import (
-    bpe, chat, decontamination, language_id, neighbours, ngram_join, packing, secret_scan, substring_dedup, token_count, url_filter,
+    bpe, chat, decontamination, language_id, neighbours, ngram_join, packing, prefix_trie, secret_scan, substring_dedup, token_count, url_filter,
 )
 
 # The longest rule that covers a URL decides.
@@ -42,6 +42,14 @@ def rotated_conversations(spark: SparkSession, root: str) -> DataFrame:
     return chat.rotate_perspectives(_table(spark, root, "conversations"))
 
 
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The trie of conversations that begin alike, and what storing each beginning once would save."""
+    rows = prefix_trie.prefixes(turns, conversations)
+    return prefix_trie.trie(rows).join(prefix_trie.ending_digests(rows), ["a", "b"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+        F.coalesce("ends_sha256", _sha256(F.lit(""))).alias("ends_sha256"))
+
+
 def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without 50-byte strings that earlier ones have."""
     return substring_dedup.remove_repeats(_table(spark, root, "documents")).select(
