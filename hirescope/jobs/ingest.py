@@ -32,6 +32,11 @@ def latest_run_date(payloads: DataFrame) -> dt.date:
     return row["d"] if row and row["d"] else dt.date(1970, 1, 1)
 
 
+def run_dates(payloads: DataFrame) -> list[dt.date]:
+    """The run dates of landed payloads in order, one a day."""
+    return sorted(r[0] for r in payloads.where("run_date is not null").select("run_date").distinct().collect())
+
+
 def _run_date(spark, root, run_date) -> dt.date:
     return fields.as_date(run_date) if run_date is not None else latest_run_date(_payloads(spark, root))
 
@@ -52,7 +57,7 @@ def ingest_board_payloads(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_failed_payloads(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Landed responses that cannot yield postings, with the first failing reason, stored as a side table."""
     payloads = _payloads(spark, root)
-    return open_warehouse(spark, warehouse, "quarantine").quarantine(payloads, payloads.select("run_date").distinct())
+    return open_warehouse(spark, warehouse, "quarantine").quarantine(payloads, run_dates(payloads))
 
 
 def normalize_greenhouse(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +138,7 @@ def ingest_board_postings(spark: SparkSession, root: str, run_date=None, warehou
     payloads = _payloads(spark, root)
     if d is not None:
         payloads = payloads.where(F.col("run_date") == F.lit(d))
-    dates = [d] if d is not None else payloads.select("run_date").distinct()
+    dates = [d] if d is not None else run_dates(payloads)
     wh = open_warehouse(spark, warehouse, "boards")
     wh.quarantine(payloads, dates)
     return wh.stage(sources.ingest_board_postings(payloads, d), "boards", dates).drop("run_date")

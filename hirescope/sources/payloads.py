@@ -39,7 +39,11 @@ def _search_hits_shape(v: Column) -> Column:
 
 
 def parsed(rows: DataFrame) -> F.Column:
-    """A response body as a VARIANT; of a repeated key the last value counts."""
+    """A response body as a VARIANT; of a repeated key the last value counts.
+
+    Spark has only a session setting for that. Every reader of bodies comes
+    through here, so that none depends on what ran before it.
+    """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(F.col("body"))
 
@@ -48,8 +52,9 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Every distinct fetch of the board and search sources with a ``reason``:
     null for a good response, else the first failing check among
     ``http_status``, ``empty_body``, ``unparsable`` and ``wrong_shape``.
-    Responses from non-search listing URLs are not classified."""
-    rows = unique_fetches(payloads).where(
+    Responses from non-search listing URLs are not classified. Bodies are
+    judged where they are read; only the verdicts are shuffled."""
+    rows = payloads.where(
         F.col("source").isin(BOARD_SOURCES) | _is_search(F.col("source"), F.col("url")))
     v = parsed(rows)
     shape_ok = (F.when(F.col("source").isin("greenhouse", "ashby"), vget(v, "$.jobs", "array<variant>").isNotNull())
@@ -59,7 +64,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
               .when(F.coalesce(F.col("body"), F.lit("")).rlike(r"(?U)^\s*$"), F.lit("empty_body"))
               .when(v.isNull(), F.lit("unparsable"))
               .when(~F.coalesce(shape_ok, F.lit(False)), F.lit("wrong_shape")))
-    return rows.withColumn("reason", reason)
+    return unique_fetches(rows.select("payload_seq", "source", "board_token", "run_date", "status", reason.alias("reason")))
 
 
 def quarantine_failed_payloads(payloads: DataFrame) -> DataFrame:
@@ -79,12 +84,13 @@ def board_job_elements(payloads: DataFrame) -> DataFrame:
     """One row per element of a board's job array, with its 0-based ``pos``
     and the element as VARIANT ``job``. Greenhouse and ashby wrap jobs in
     ``{"jobs": [...]}``; lever sends a bare array, and any other lever body
-    gives no rows."""
+    gives no rows. A response is one row, so its jobs are dealt out again:
+    the text work that follows is not tied to the size of a board."""
     good = good_board_payloads(payloads)
     jobs = F.when(F.col("source") == "lever", vget(F.col("v"), "$", "array<variant>")).otherwise(
         vget(F.col("v"), "$.jobs", "array<variant>"))
     return good.select("payload_seq", "source", "board_token", "fetched_at", "run_date",
-                       F.posexplode(jobs).alias("pos", "job"))
+                       F.posexplode(jobs).alias("pos", "job")).repartition("payload_seq", "pos")
 
 
 def ingest_board_payloads(payloads: DataFrame) -> DataFrame:
@@ -113,7 +119,7 @@ def flatten_search_hits(payloads: DataFrame) -> DataFrame:
     """One row per job hit of intercepted search responses: each hit's nested
     ``jobs[]`` first, then the hit itself, numbered by ``hit_pos``."""
     rows = (unique_fetches(payloads.where(_is_search(F.col("source"), F.col("url")) & (F.col("status") == 200)))
-            .withColumn("v", F.try_parse_json(F.col("body"))).where(F.col("v").isNotNull()))
+            .transform(lambda rows: rows.withColumn("v", parsed(rows))).where(F.col("v").isNotNull()))
     v = F.col("v")
     results = vget(v, "$.results", "array<variant>")
     empty = F.array().cast("array<variant>")

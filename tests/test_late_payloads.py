@@ -27,6 +27,34 @@ def test_late_payloads_reopen_their_runs(spark, small, scratch):
         assert want.count() == got.count() and want.exceptAll(got).count() == 0
 
 
+def test_late_listing_takes_the_place_of_a_newer_one(spark, small, scratch):
+    """A posting listed on day 7 turns out to have been listed on day 3 already, so day 7 must not store it."""
+    import datetime as dt
+    import json
+
+    from hirescope.sources import tables
+
+    def fetch(day, ids):  # made-up board for the test
+        at = dt.datetime(2031, 1, day, 9, tzinfo=dt.timezone.utc)
+        body = json.dumps({"jobs": [{"id": i, "title": "Software Engineer", "content": "x"} for i in ids]})
+        return (day * 10 + len(ids), "greenhouse", "acme", "u", 200, body, at, at.date())
+
+    stream = Warehouse(spark, f"{scratch}/stream")
+    for i, rows in enumerate(([fetch(d, [8] if d == 7 else []) for d in range(1, 8)], [fetch(3, [8, 9])])):
+        spark.createDataFrame(rows, tables.PAYLOADS).coalesce(1).write.parquet(f"{scratch}/incoming/{i}")
+        streaming_refresh(spark, small, stream, f"{scratch}/incoming", f"{scratch}/checkpoint", file_glob="*.parquet")
+    stored = stream.table("raw_jobs").where("source = 'greenhouse'").select("job_id", F.dayofmonth("collected_at")).collect()
+    assert len({r[0] for r in stored}) == 2 and [r[1] for r in stored] == [3, 3]
+
+
+def test_search_hits_with_repeated_keys(spark):
+    body = '{"hits":[{"url":"/a","salary_min":1,"salary_min":2}]}'  # made up for the test
+    df = spark.createDataFrame([(1, "yc_wats", "https://x.algolia.net", 200, body)], "payload_seq long, source string, url string, status int, body string")
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    hit, = landed.flatten_search_hits(df.withColumn("run_date", F.current_date())).collect()
+    assert (hit.url, hit.salary_min) == ("/a", 2)
+
+
 def test_repeated_json_keys_keep_the_board(spark):
     row = (1, "greenhouse", "acme", "u", 200, '{"jobs":[{"id":1,"id":2}]}')  # made up for the test
     df = spark.createDataFrame([row], "payload_seq long, source string, board_token string, url string, status int, body string")
