@@ -5,11 +5,16 @@ it kept, and the folder of tables. Its result is written as Parquet and reread
 for the next one, so a stage never repeats the work of those before it. All
 but the last return the columns of ``documents``; columns of other names pass
 through. A null or repeated id, a null text and an empty table are fine.
+
+A stage's own intermediate tables are deleted when the next stage begins, as
+its result has been written by then.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +25,25 @@ from hirescope.llm import bpe, decontamination, language_id, ngram_join, secret_
 # Tells rows apart within a stage, whatever their ids.
 KEY = "__row_key"
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_left_behind: list[str] = []
+
+
+def _tidy(stage: Stage) -> Stage:
+    """The stage, which first deletes what the one before it has left."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        session.clean_up(spark, _left_behind)
+        session.release_shuffles(spark)
+        with session.folders_made() as made:
+            out = stage(spark, docs, sf_dir)
+        _left_behind[:] = made
+        return out
+
+    return run_stage
+
 
+@_tidy
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without any text in a known language.
 
@@ -32,6 +55,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return _only(rows, found.where("known > 0"))
 
 
+@_tidy
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate group: that of the smallest id, if any has one."""
     rows = _keyed(docs)
@@ -41,6 +65,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return _only(rows, first.select(F.col(f"first.{KEY}").alias("doc_id")))
 
 
+@_tidy
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
@@ -48,6 +73,7 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _only(rows, decontamination.benchmark_hits(rows, benchmark, doc_id=KEY).where("n_hit = 0"))
 
 
+@_tidy
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces passwords, keys and tokens in the texts by a mark; every document stays."""
     found = docs.select(F.struct("*").alias("doc"), F.col("text").alias("text"))
@@ -57,6 +83,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 
+@_tidy
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, ids, decoded)``: the token ids of each text, and what they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

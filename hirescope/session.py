@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,15 +99,34 @@ def register_table(name: str) -> None:
     _made_tables.append(name)
 
 
-def clean_up(spark: SparkSession) -> None:
-    """Drop the intermediate tables and folders that this process has made.
+@contextmanager
+def folders_made() -> Iterator[list[str]]:
+    """A list that holds, after the block, the folders that :func:`work_dir` has given out in it."""
+    made, before = [], set(_made_folders)
+    yield made
+    made.extend(f for f in _made_folders if f not in before)
+
+
+def clean_up(spark: SparkSession, folders: list[str] | None = None) -> None:
+    """Drop the intermediate tables and folders that this process has made, or only some ``folders`` of them.
 
     DataFrames that still read them stop working, so call it when their
     results have been written.
     """
-    while _made_tables:
+    while folders is None and _made_tables:
         spark.sql(f"DROP TABLE IF EXISTS {_made_tables.pop()}")
     jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    while _made_folders:
-        path = jvm.org.apache.hadoop.fs.Path(_made_folders.pop())
+    for name in [f for f in _made_folders if folders is None or f in folders]:
+        path = jvm.org.apache.hadoop.fs.Path(name)
         path.getFileSystem(conf).delete(path, True)
+        _made_folders.remove(name)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of steps whose result is stored.
+
+    It does so when the driver's JVM collects the objects that stand for them,
+    which can take long while memory is free.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
