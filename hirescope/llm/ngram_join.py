@@ -38,6 +38,8 @@ from hirescope.llm.components import connected_components
 
 # n-grams in one block of candidate texts (8 bytes each in memory).
 BLOCK_GRAMS = 2_000_000
+# Keys of sets that a task ties before they are shuffled.
+KEYS_AT_ONCE = 500_000
 # Documents that the common n-grams are estimated from, and the share of them that makes one common.
 SAMPLE_DOCS, COMMON_SHARE = 4096, 0.01
 # Each size class ends at this multiple of its start; no less than 100 / percent.
@@ -114,17 +116,27 @@ def signatures(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarra
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
+def set_hash(grams: np.ndarray) -> int | None:
+    """The id of a set, null for an empty one; 0 is left free."""
+    return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())))) or 1 if len(grams) else None
+
+
+def _keys(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    key, owner = map(np.concatenate, zip(*held))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (key, owner, np.zeros(len(key), np.int64))], ["key", "a", "b"])
+
+
 def _tied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links every owner of a key to the key's smallest owner, which keeps the key.
 
-    Rows are ``(key, a, b)``; ``a = b`` is an owner of the key, others are
+    Rows are ``(key, a, b)``; with ``b = 0``, ``a`` is an owner of the key, others are
     links that pass. Run before a shuffle it leaves one owner of a key to a task.
     """
     batches = list(batches)
     if not batches:
         return
     key, a, b = (np.concatenate([batch.column(i).to_numpy() for batch in batches]) for i in range(3))
-    links = a != b
+    links = b != 0
     passed = [(key[links], a[links], b[links])]
     key, a = key[~links], a[~links]
     order = np.lexsort((a, key))
@@ -135,7 +147,7 @@ def _tied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     other = a != least
     pairs = np.unique(np.stack([a[other], least[other]], 1), axis=0)
     passed.append((pairs[:, 0] ^ pairs[:, 1], pairs[:, 0], pairs[:, 1]))
-    passed.append((key[first], a[first], a[first]))
+    passed.append((key[first], a[first], np.zeros(int(first.sum()), np.int64)))
     for columns in passed:
         for at in range(0, len(columns[0]), 200_000):
             yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 200_000]) for c in columns], ["key", "a", "b"])
@@ -208,16 +220,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def hashed(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in frames:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                sets = [gram_set(t.as_py(), words) for t in part.column("text")]
-                ids = [int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())))) if len(s) else None for s in sets]
-                keys = [signatures(s, percent, common).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
-                offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys)))],
-                    ["doc_id", "n_shingles", "set_id", "keys"])
+            sets = [gram_set(t.as_py(), words) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(set_hash, sets), pa.int64())],
+                ["doc_id", "n_shingles", "set_id"])
+
+    def owners(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The keys of each set with its id, tied among the texts that are read together."""
+        held, n = [], 0
+        for batch in frames:
+            for t in batch.column("text"):
+                if len(s := gram_set(t.as_py(), words)):
+                    keys = signatures(s, percent, common).view(np.int64)
+                    held.append((keys, np.full(len(keys), set_hash(s))))
+                    n += len(keys)
+                if n >= KEYS_AT_ONCE:
+                    yield from _tied([_keys(held)])
+                    held, n = [], 0
+        if n:
+            yield from _tied([_keys(held)])
 
     def sampled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -232,13 +253,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     common = np.sort(np.array([r[0] for r in often.collect()], np.int64).view(np.uint64))
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    known = session.stored(texts.mapInArrow(
-        hashed, f"doc_id {id_type}, n_shingles long, set_id long, keys array<long>"), "gram-sets")
-    owners = known.select(F.explode("keys").alias("key"), F.col("set_id").alias("a"), F.col("set_id").alias("b"))
+    known = session.stored(texts.mapInArrow(hashed, f"doc_id {id_type}, n_shingles long, set_id long"), "gram-sets")
+    # A set has hundreds of keys. They are made again where the shuffle picks them up, and never stored.
     schema = "key long, a long, b long"
-    shared = (owners.mapInArrow(_tied, schema).repartition("key").mapInArrow(_tied, schema)
-              .where("a <> b").select("a", "b"))
+    shared = (texts.select("text").mapInArrow(owners, schema).repartition("key").mapInArrow(_tied, schema)
+              .where("b <> 0").select("a", "b"))
     candidates = connected_components(shared)
+    session.release_shuffles(spark)
 
     # One text for each set; classes are packed into blocks, and a class that
     # is too large for one is cut into chunks that meet pair by pair.
