@@ -34,7 +34,9 @@ from hirescope.llm.bitsets import members
 
 LENGTH, GRAM = 50, 24
 # Bytes of text hashed at a time, and bytes to a suffix array.
-SLICE_BYTES, SHARD_BYTES = 2_000_000, 1_500_000
+SLICE_BYTES, SHARD_BYTES = 2_000_000, 1_000_000
+# Slices whose stretches are compared before they are shuffled.
+SLICES_AT_ONCE = 6
 LANES = 4096
 # Windows in one stretch at most.
 MAX_RUN = 200
@@ -252,25 +254,30 @@ def _mark_shared(route: np.ndarray, key: np.ndarray, doc: np.ndarray, shared: np
 
 def _find(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = batch.column("doc_id").to_numpy(), batch.column("text").to_pylist()
+        ids, texts = batch.column("doc_id").to_numpy(), batch.column("text")
+        sizes = pc.binary_length(texts).to_numpy()
         found, begin, size = [], 0, 0
-        for i, t in enumerate(texts):
-            size += len(t)
-            if size >= SLICE_BYTES or i == len(texts) - 1:
-                key, owner, first, n = stretches(texts[begin:i + 1], length)
+        for i, n_bytes in enumerate(sizes.tolist()):
+            size += n_bytes
+            if size >= SLICE_BYTES or i == len(sizes) - 1:
+                key, owner, first, n = stretches(texts.slice(begin, i + 1 - begin).to_pylist(), length)
                 found.append((key.view(np.int64), ids[begin + owner], first, n))
                 begin, size = i + 1, 0
-        if not found:
-            continue
-        key, doc, first, n = map(np.concatenate, zip(*found))
-        order, shared = _mark_shared(key, key, doc, np.zeros(len(key), bool))
-        key, doc, first, n = key[order], doc[order], first[order], n[order]
-        # One row stands for a hash that is shared here; the others are spread.
-        spread = np.zeros(len(key), bool)
-        spread[1:] = (key[1:] == key[:-1]) & shared[1:]
-        route = np.where(spread, key ^ (doc * 1_000_003 + first), key)
-        yield from _batch({"route": route, "doc_id": doc, "stretch": first * 1024 + n * 2 + shared,
-                           "key": pa.array(key, mask=~spread)}, _FOUND)
+            if found and (len(found) == SLICES_AT_ONCE or i == len(sizes) - 1):
+                yield from _routed(*map(np.concatenate, zip(*found)))
+                found = []
+
+
+def _routed(key: np.ndarray, doc: np.ndarray, first: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches on their way to the others of their hash."""
+    order, shared = _mark_shared(key, key, doc, np.zeros(len(key), bool))
+    key, doc, first, n = key[order], doc[order], first[order], n[order]
+    # One row stands for a hash that is shared here; the others are spread.
+    spread = np.zeros(len(key), bool)
+    spread[1:] = (key[1:] == key[:-1]) & shared[1:]
+    route = np.where(spread, key ^ (doc * 1_000_003 + first), key)
+    yield from _batch({"route": route, "doc_id": doc, "stretch": first * 1024 + n * 2 + shared,
+                       "key": pa.array(key, mask=~spread)}, _FOUND)
 
 
 def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -323,33 +330,71 @@ def _covered_ranges(shards: list[Shard], length: int) -> Iterator[pa.RecordBatch
                                "end": shard.place[last] + length}, _RANGE)
 
 
+class _Group:
+    """The different pieces of one hash, each with its smallest owner.
+
+    Most repeats are whole: a piece that a smaller document also has is covered
+    from end to end. Only different pieces can share a part, and they alone
+    need a suffix array.
+    """
+
+    def __init__(self, key: int):
+        self.key, self.pieces = key, {}
+
+    def add(self, piece: bytes, doc: int, first: int) -> list[tuple[int, int, int]]:
+        """Takes a piece in, and returns the ranges that this settles."""
+        owner, places = self.pieces.get(piece, (doc, []))
+        if doc > owner:
+            return [(doc, first, first + len(piece))]
+        self.pieces[piece] = doc, [first, *places] if doc == owner else [first]
+        return [(owner, p, p + len(piece)) for p in places] if doc < owner else []
+
+    def parts(self) -> Iterator[tuple[bytes, int, int]]:
+        if len(self.pieces) > 1:
+            for piece, (doc, places) in self.pieces.items():
+                for first in places:
+                    yield piece, doc, first
+
+
 def _find_covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Ranges that smaller documents have, from the pieces of one partition in order of their hash.
 
     Equal strings have one hash, so shards are closed between two hashes.
     Only a hash with more text than a shard holds has several, which are merged.
     """
-    shards: list[Shard] = []
-    parts, size, last = [], 0, None
+    parts, size, group = [], 0, _Group(0)
+
+    def close() -> Iterator[pa.RecordBatch]:
+        """Puts the group's pieces into the open shard, which is settled once it is full."""
+        nonlocal parts, size
+        shards: list[Shard] = []
+        for part in group.parts():
+            parts.append(part)
+            size += len(part[0])
+            if size >= 2 * SHARD_BYTES:
+                shards.append(_shard(parts, length))
+                parts, size = [], 0
+        if shards or size >= SHARD_BYTES:
+            if parts:
+                shards.append(_shard(parts, length))
+            parts, size = [], 0
+            yield from _covered_ranges(shards, length)
+
     for batch in batches:
         known = np.asarray(batch.column("piece").is_null())
         docs, start, sizes = (batch.column(c).to_numpy()[known] for c in ("doc_id", "first", "size"))
         yield from _batch({"doc_id": docs, "start": start, "end": start + sizes}, _RANGE)
-        rest = pa.Table.from_batches([batch]).filter(pa.array(~known))
+        rest, settled = pa.Table.from_batches([batch]).filter(pa.array(~known)), []
         for key, *row in zip(*(rest[c].to_pylist() for c in ("key", "piece", "doc_id", "first"))):
-            if size >= SHARD_BYTES or shards and key != last:
-                if parts:
-                    shards.append(_shard(parts, length))
-                parts, size = [], 0
-                if key != last:
-                    yield from _covered_ranges(shards, length)
-                    shards = []
-            parts.append(row)
-            size += len(row[0])
-            last = key
+            if key != group.key:
+                yield from close()
+                group = _Group(key)
+            settled += group.add(*row)
+        if settled:
+            yield from _batch(dict(zip(_RANGE.names, zip(*settled))), _RANGE)
+    yield from close()
     if parts:
-        shards.append(_shard(parts, length))
-    yield from _covered_ranges(shards, length)
+        yield from _covered_ranges([_shard(parts, length)], length)
 
 
 _SPANS = "array<struct<start:int,end:int>>"
@@ -369,11 +414,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     long = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     found = long.mapInArrow(lambda b: _find(b, length), _ddl(_FOUND)).repartition("route").mapInArrow(_keep_shared, _ddl(_SHARED))
     runs = session.stored(found.groupBy("doc_id").agg(F.collect_set(F.struct("key", "stretch")).alias("runs")), "shared-runs")
+    session.release_shuffles(docs.sparkSession)
     pieces = (long.where(members(runs, "doc_id").contains(F.col("doc_id"))).join(runs, "doc_id").select("doc_id", "text", "runs")
               .mapInArrow(lambda b: _cut_pieces(b, length), _ddl(_PIECE)))
     ranges = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _find_covered(b, length), _ddl(_RANGE))
     span = F.struct("start", "end")
     spans = session.stored(ranges.groupBy("doc_id").agg(_joined(F.array_sort(F.collect_set(span))).alias("removed")), "repeats")
+    session.release_shuffles(docs.sparkSession)
 
     bits = members(spans, "doc_id")
     hit = rows.where(bits.contains(F.col("doc_id"))).join(spans, "doc_id", "left")
