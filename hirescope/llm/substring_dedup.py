@@ -22,6 +22,7 @@ so a passage that very many documents share stays small.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ LENGTH, GRAM = 50, 24
 SLICE_BYTES, SHARD_BYTES = 2_000_000, 1_000_000
 # Slices whose stretches are compared before they are shuffled.
 SLICES_AT_ONCE = 6
+# The text of shared stretches is compared in so many turns, by hash, so that less of it is on disk at once.
+TURNS = 2
 LANES = 4096
 # Windows in one stretch at most.
 MAX_RUN = 200
@@ -415,12 +418,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = long.mapInArrow(lambda b: _find(b, length), _ddl(_FOUND)).repartition("route").mapInArrow(_keep_shared, _ddl(_SHARED))
     runs = session.stored(found.groupBy("doc_id").agg(F.collect_set(F.struct("key", "stretch")).alias("runs")), "shared-runs")
     session.release_shuffles(docs.sparkSession)
-    pieces = (long.where(members(runs, "doc_id").contains(F.col("doc_id"))).join(runs, "doc_id").select("doc_id", "text", "runs")
-              .mapInArrow(lambda b: _cut_pieces(b, length), _ddl(_PIECE)))
-    ranges = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _find_covered(b, length), _ddl(_RANGE))
+    spark, bits = docs.sparkSession, members(runs, "doc_id")
+    ranges = []
+    for turn in range(TURNS):
+        now = runs.select("doc_id", F.filter("runs", lambda r: F.pmod(r["key"], F.lit(TURNS)) == turn).alias("runs")).where(F.size("runs") > 0)
+        pieces = (long.where(bits.contains(F.col("doc_id"))).join(now, "doc_id").select("doc_id", "text", "runs")
+                  .mapInArrow(lambda b: _cut_pieces(b, length), _ddl(_PIECE)))
+        found = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _find_covered(b, length), _ddl(_RANGE))
+        ranges.append(session.stored(found, "repeated-ranges"))
+        del pieces, found
+        session.release_shuffles(spark)
     span = F.struct("start", "end")
-    spans = session.stored(ranges.groupBy("doc_id").agg(_joined(F.array_sort(F.collect_set(span))).alias("removed")), "repeats")
-    session.release_shuffles(docs.sparkSession)
+    spans = session.stored(reduce(DataFrame.unionByName, ranges).groupBy("doc_id")
+                           .agg(_joined(F.array_sort(F.collect_set(span))).alias("removed")), "repeats")
 
     bits = members(spans, "doc_id")
     hit = rows.where(bits.contains(F.col("doc_id"))).join(spans, "doc_id", "left")
