@@ -294,23 +294,20 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The text of each stretch, left out where a smaller document of the batch has the same piece."""
     for batch in batches:
-        rows, least = [], {}
-        for doc, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
-            for run in runs:
-                first, size = run["stretch"] // 1024, run["stretch"] % 1024 // 2 + length - 1
-                piece = text[first:first + size]
-                rows.append((run["key"], doc, first, size, piece))
-                if least.get(piece, doc) >= doc:
-                    least[piece] = doc
-        out = []
-        for key, doc, first, size, piece in rows:
-            if doc > least[piece]:
-                out.append((key ^ (doc * 1_000_003 + first), doc, first, size, None))
-            else:
-                out.append((key, doc, first, size, piece))
-        if out:
-            yield from _batch(dict(zip(_PIECE.names, map(list, zip(*out)))), _PIECE)
+        texts, runs = batch.column("text").to_pylist(), batch.column("runs")
+        owner = np.repeat(np.arange(len(texts)), pc.list_value_length(runs).to_numpy())
+        key, stretch = (runs.flatten().field(c).to_numpy() for c in ("key", "stretch"))
+        doc, first, size = batch.column("doc_id").to_numpy()[owner], stretch // 1024, stretch % 1024 // 2 + length - 1
+        pieces = [texts[i][a:b] for i, a, b in zip(owner.tolist(), first.tolist(), (first + size).tolist())]
+        least: dict[bytes, int] = {}
+        for piece, d in zip(pieces, doc.tolist()):
+            if least.get(piece, d) >= d:
+                least[piece] = d
+        beaten = np.fromiter(map(least.__getitem__, pieces), np.int64, len(pieces)) < doc
+        yield from _batch({"key": np.where(beaten, key ^ (doc * 1_000_003 + first), key), "doc_id": doc, "first": first.astype(np.int32),
+                           "size": size.astype(np.int32), "piece": pa.array(pieces, pa.binary(), mask=beaten)}, _PIECE)
 
 
 def _shard(parts: list[tuple], length: int) -> Shard:
