@@ -18,7 +18,13 @@ TURNS_PER_PART = 128
 def _header(speaker: Column, perspective: Column, instruction: str) -> Column:
     return (F.when(speaker == instruction, F.lit("system"))
             .when(speaker == perspective, F.lit("assistant"))
-            .otherwise(F.concat(F.lit("user name="), F.regexp_replace(speaker, r"[\s<>|]+", "_"))))
+            .otherwise(F.concat(F.lit("user name="), _name(speaker))))
+
+
+def _name(speaker: Column) -> Column:
+    """The speaker's name without blanks and marks; a changed one ends in a digest, so that no two become the same."""
+    plain = F.regexp_replace(speaker, r"[\s<>|]+", "_")
+    return F.when(plain == speaker, plain).otherwise(F.concat(plain, F.lit("~"), F.substring(F.md5(speaker), 1, 8)))
 
 
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
