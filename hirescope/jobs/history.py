@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions import fields, text
-from hirescope.jobs.common import load, resolve_as_of, resolve_day
+from hirescope.jobs.common import load, open_warehouse, resolve_as_of, resolve_day
 from hirescope.operators import demand, metrics, reports, skills
 
 KEY = ["job_id", "collected_at"]
@@ -221,11 +221,17 @@ def _latest_metrics(spark, root, as_of):
     return reports.latest_metrics(history, as_of)
 
 
-def scan_recent(spark: SparkSession, root: str, as_of=None, days: int = 7) -> DataFrame:
-    """Stored postings loaded within ``days`` before ``as_of``."""
-    postings = _postings(spark, root)
-    as_of = resolve_as_of(as_of, postings)
-    return reports.recent(postings, as_of, days).select(
+def scan_recent(spark: SparkSession, root: str, as_of=None, days: int = 7, warehouse: str | None = None) -> DataFrame:
+    """Stored postings loaded within ``days`` before ``as_of``, read from the days that can hold any.
+
+    They come from ``raw_jobs`` in ``warehouse``, which is partitioned by day.
+    Without one, the posting history is first stored that way.
+    """
+    wh = open_warehouse(spark, warehouse, "recent")
+    if warehouse is None:
+        wh.append(_postings(spark, root), "raw_jobs", F.lit("history"))
+    stored = wh.table("raw_jobs")
+    return reports.recent(stored, resolve_as_of(as_of, stored), days, "collected_date").select(
         "job_id", "source", "company", "title", "salary_min", "salary_max", "location", "remote", "url",
         "collected_at")
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.functions.rules import SOURCE_RANK
 from hirescope.plans import run
 from hirescope.sources import payloads as landed
 
@@ -27,16 +29,18 @@ def run_audit(payloads: DataFrame, cards: DataFrame, cleaned: DataFrame, history
         return df.agg(F.coalesce(value, F.lit(0)).cast("long").alias("n")).select(
             F.lit(stage).alias("stage"), F.lit(measure).alias("measure"), "n")
 
-    def by_source(prefix: str, df: DataFrame, value: Column) -> DataFrame:
-        return df.groupBy("source").agg(value.cast("long").alias("n")).select(
-            F.lit("extract").alias("stage"), F.concat(F.lit(prefix), F.col("source")).alias("measure"), "n")
+    def by_source(prefix: str, sources: Iterable[str], df: DataFrame, value: Column) -> DataFrame:
+        """A line for every source, also for those that nothing came from."""
+        names = df.sparkSession.createDataFrame([(s,) for s in sources], "source string")
+        return names.join(df.groupBy("source").agg(value.cast("long").alias("n")), "source", "left").select(
+            F.lit("extract").alias("stage"), F.concat(F.lit(prefix), F.col("source")).alias("measure"), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
     def removed(before: DataFrame, after: DataFrame) -> DataFrame:
         return before.select(F.lit(1).alias("d")).unionByName(after.select(F.lit(-1).alias("d")))
 
     return reduce(DataFrame.unionByName, [
-        by_source("jobs_", cleaned, F.count(F.lit(1))),
-        by_source("boards_", good, F.count_distinct("board_token")),
+        by_source("jobs_", SOURCE_RANK, cleaned, F.count(F.lit(1))),
+        by_source("boards_", landed.BOARD_SOURCES, good, F.count_distinct("board_token")),
         one("extract", "failed_payloads", landed.quarantine_failed_payloads(payloads)),
         one("clean", "with_text", cleaned.where(F.col("cleaned_description") != "")),
         one("yc", "enriched", cards.where(F.col("enriched"))),

@@ -51,6 +51,11 @@ def test_recent_loads_prune_day_partitions(spark, scratch):
     assert "PartitionFilters: [isnotnull(collected_date" in plan and "collected_date#" in plan.split("PartitionFilters")[1]
 
 
+def test_recent_scan_prunes_day_partitions(spark, small):
+    plan = plan_of(history.scan_recent(spark, small))
+    assert "collected_date#" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
 def _corpus(spark):
     texts = ["python spark data", "python data pipelines", "spark streaming jobs", "data jobs python"]
     return spark.createDataFrame([(1, t) for t in texts], "run int, cleaned_description string")

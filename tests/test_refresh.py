@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirescope.functions.rules import SOURCE_RANK
 from hirescope.jobs import refresh
 from hirescope.plans import refresh as plans
 from hirescope.sources import tables
@@ -66,6 +67,7 @@ def test_daily_refresh_rerun_stores_nothing_twice(spark, small, scratch):
     counted = wh.staged("audit", StructType.fromDDL("stage string, measure string, n long, run_date date"), day)
     found = {(r.stage, r.measure): r.n for r in counted.collect()}
     assert {t: found["load", t] for t in plans.TABLES} == first
+    assert {m for _, m in found if m.startswith("jobs_")} == {f"jobs_{s}" for s in SOURCE_RANK}
     taken_in = sum(n for (_, measure), n in found.items() if measure.startswith("jobs_"))
     dropped = sum(found["load", m] for m in ("in_run_duplicates", "recent_duplicates", "null_ids"))
     # The stored history already has all of this day's postings.
