@@ -414,6 +414,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     long = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     found = long.mapInArrow(lambda b: _find(b, length), _ddl(_FOUND)).repartition("route").mapInArrow(_keep_shared, _ddl(_SHARED))
     runs = session.stored(found.groupBy("doc_id").agg(F.collect_set(F.struct("key", "stretch")).alias("runs")), "shared-runs")
+    del found
     session.release_shuffles(docs.sparkSession)
     spark, bits = docs.sparkSession, members(runs, "doc_id")
     ranges = []
