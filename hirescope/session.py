@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -126,7 +127,10 @@ def release_shuffles(spark: SparkSession) -> None:
     """Lets Spark delete the shuffle files of steps whose result is stored.
 
     It does so when the driver's JVM collects the objects that stand for them,
-    which can take long while memory is free.
+    which can take long while memory is free. Listeners may still hold a query
+    that has only just ended, hence the second try.
     """
     gc.collect()
-    spark._jvm.System.gc()
+    for wait in (0.5, 1.5):
+        time.sleep(wait)
+        spark._jvm.System.gc()
