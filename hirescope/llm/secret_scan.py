@@ -10,7 +10,7 @@ their entropy; harmless kinds of string are suppressed by an allow list.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -48,32 +48,94 @@ WINDOW = 20
 ALLOWED = (r"[A-Z]?[a-z]+", r"[A-Z]+", r"[0-9]+", r"(?:[A-Za-z]+[-_/+])+[A-Za-z]*")
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
+MATCH = "struct<start:int,end:int,value:string>"
+# Results gathered in one list at a time.
+BLOCK = 128
 
 
-def _found(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
-    """Spans of the leftmost non-overlapping matches whose ``group`` is long enough.
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _scan(items: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """All that ``step`` gives out while it goes through ``items``, as an array of ``kind``.
+
+    A step takes the state and an item, and returns the next state and an array.
+    Appending copies a list, so results are gathered in blocks: the time grows
+    with the number of items, not with its square.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def one(acc: Column, item: Column) -> Column:
+        after, given = step(acc["state"], item)
+        return F.struct(after.alias("state"), F.concat(acc["out"], given).alias("out"))
+
+    def block(acc: Column, some: Column) -> Column:
+        done = F.aggregate(some, F.struct(acc["state"].alias("state"), none.alias("out")), one)
+        return _let(done, lambda d: F.struct(d["state"].alias("state"), F.concat(acc["out"], F.array(d["out"])).alias("out")))
+
+    start = F.struct(state.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+    return _let(items, lambda all_: F.aggregate(
+        F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / BLOCK).cast("int")), lambda i: F.slice(all_, i * BLOCK + 1, BLOCK)),
+        start, block, lambda acc: F.flatten(acc["out"])))
+
+
+def _span(start: Column, end: Column, rank: int = -1, kind: str = "") -> Column:
+    return F.struct(start.cast("int").alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.cast("int").alias("end"))
+
+
+def _found(text: Column, pattern: str, group: int, least: int) -> Column:
+    """The leftmost non-overlapping matches whose ``group`` is long enough, with the text of that group.
 
     Each match is taken together with the text since the one before it, so
     the lengths of these pieces add up to positions.
     """
-    gapped = F.lit(rf"\G(?s:(.*?))(?:{pattern})")
-    piece = F.regexp_extract_all(text, gapped, F.lit(0))
-    gap = F.regexp_extract_all(text, gapped, F.lit(1))
-    value = F.regexp_extract_all(text, gapped, F.lit(group + 1)) if group else piece
-    sizes = F.arrays_zip(F.transform(piece, F.length).alias("piece"), F.transform(gap, F.length).alias("gap"),
-                         F.transform(value, F.length).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-    def add(acc: Column, m: Column) -> Column:
-        end = acc["at"] + m["piece"]
-        size = m["value"] if group else m["piece"] - m["gap"]
-        span = F.struct((acc["at"] + m["gap"]).alias("start"), F.lit(rank).alias("rank"),
-                        F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"),
-                        F.when(size >= least, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"])
-                        .alias("spans"))
-
-    return F.aggregate(sizes, start, add, lambda a: a["spans"])
+    gapped = F.lit(rf"\G(?s:(.*?))({pattern})")
+    gap, match, value = (F.regexp_extract_all(text, gapped, F.lit(g)) for g in (1, 2, group + 2))
+    items = F.arrays_zip(F.transform(gap, F.length).alias("gap"), F.transform(match, F.length).alias("size"), value.alias("value"))
+
+    def add(at: Column, m: Column) -> tuple[Column, Column]:
+        start, end = at + m["gap"], at + m["gap"] + m["size"]
+        hit = F.struct(start.alias("start"), end.alias("end"), m["value"].alias("value"))
+        return end, F.when(F.length(m["value"]) >= least, F.array(hit)).otherwise(F.array().cast(f"array<{MATCH}>"))
+
+    return F.when(F.size(gap) > 0, _scan(items, F.lit(0), add, MATCH)).otherwise(F.array().cast(f"array<{MATCH}>"))
+
+
+def _spans_of(matches: Column, rank: int, kind: str) -> Column:
+    return F.transform(matches, lambda m: _span(m["start"], m["end"], rank, kind))
+
+
+def _joined(spans: Column) -> Column:
+    """The spans in order, with those that overlap made one."""
+    def add(last: Column, s: Column) -> tuple[Column, Column]:
+        same = s["start"] < last["end"]
+        return (F.when(same, last.withField("end", F.greatest(last["end"], s["end"]))).otherwise(s),
+                F.when(~same & (last["start"] >= 0), F.array(last)).otherwise(F.array().cast(f"array<{SPAN}>")))
+
+    return _scan(F.concat(F.array_sort(spans), F.array(_span(*_end()))), _span(F.lit(-1), F.lit(-1)), add, SPAN)
+
+
+def _apart(loose: Column, base: Column) -> Column:
+    """The loose spans, which don't overlap each other, that overlap none of ``base`` either."""
+    nothing = _span(F.lit(-1), F.lit(-1))
+
+    def add(state: Column, s: Column) -> tuple[Column, Column]:
+        # A loose span waits until the next one shows whether a base span begins inside it.
+        wait, is_loose = state["wait"], s["rank"] == len(PATTERNS)
+        clear = (wait["start"] >= 0) & (s["start"] >= wait["end"])
+        after = F.struct(F.when(is_loose, state["reach"]).otherwise(F.greatest(state["reach"], s["end"])).alias("reach"),
+                         F.when(is_loose & (s["start"] >= state["reach"]), s).otherwise(nothing).alias("wait"))
+        return after, F.when(clear, F.array(wait)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    start = F.struct(F.lit(0).alias("reach"), nothing.alias("wait"))
+    return _scan(F.concat(F.array_sort(F.concat(base, loose)), F.array(_span(*_end()))), start, add, SPAN)
+
+
+def _end() -> tuple[Column, Column]:
+    """A place after every text."""
+    return F.lit(2**31 - 1), F.lit(2**31 - 1)
 
 
 def _entropy_span(value: Column, window: int, bits: float) -> Column:
@@ -109,36 +171,24 @@ def _entropy_span(value: Column, window: int, bits: float) -> Column:
 def _random_strings(text: Column, rank: int, classes: Sequence[CharacterClass], window: int,
                     allowed: Sequence[str]) -> Column:
     """Random strings of any class; those that overlap are one."""
-    spans = F.array().cast(f"array<{SPAN}>")
+    none = F.array().cast(f"array<{SPAN}>")
+    spans = none
     for c in classes:
         run = f"[{c.characters}]{{{window},}}"
 
-        def value(s: Column) -> Column:
-            return F.substr(text, s["start"] + 1, s["end"] - s["start"])
-
         def suspect(s: Column) -> Column:
-            return ~reduce(or_, [F.rlike(value(s), F.lit(f"^(?:{a})$")) for a in allowed], F.lit(False))
-
-        runs = F.filter(_found(text, "entropy", rank, run, 0, window), suspect)
-        scored = F.transform(runs, lambda s: F.struct(
-            s.alias("run"), _entropy_span(value(s), window, c.bits).alias("at")))
-        random = F.transform(F.filter(scored, lambda s: s["at"].isNotNull()), lambda s: F.struct(
-            (s["run"]["start"] + s["at"]["first"] - 1).alias("start"), F.lit(rank).alias("rank"),
-            F.lit("entropy").alias("kind"), (s["run"]["start"] + s["at"]["last"]).alias("end")))
-        spans = F.concat(spans, F.when(text.rlike(run), random).otherwise(F.array().cast(f"array<{SPAN}>")))
-
-    def join(acc: Column, s: Column) -> Column:
-        last = F.element_at(acc, -1)
-        grown = last.withField("end", F.greatest(last["end"], s["end"]))
-        return (F.when(F.size(acc) == 0, F.array(s))
-                .when(s["start"] < last["end"], F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(grown)))
-                .otherwise(F.concat(acc, F.array(s))))
+            return ~reduce(or_, [F.rlike(s["value"], F.lit(f"^(?:{a})$")) for a in allowed], F.lit(False))
+
+        scored = F.transform(F.filter(_found(text, run, 0, window), suspect), lambda s: F.struct(
+            s["start"].alias("start"), _entropy_span(s["value"], window, c.bits).alias("at")))
+        random = F.transform(F.filter(scored, lambda s: s["at"].isNotNull()), lambda s: _span(
+            s["start"] + s["at"]["first"] - 1, s["start"] + s["at"]["last"], rank, "entropy"))
+        spans = F.concat(spans, F.when(text.rlike(run), random).otherwise(none))
 
-    none = F.array().cast(f"array<{SPAN}>")
     # Most texts have no run of any class, and are done after one look. Single characters match faster than ranges.
     every = [x for x in map(chr, range(128)) if any(re.match(f"[{c.characters}]", x) for c in classes)]
     any_run = f"[{''.join(map(re.escape, every))}]{{{window},}}"
-    return F.when(text.rlike(any_run), F.aggregate(F.array_sort(spans), none, join)).otherwise(none)
+    return F.when(text.rlike(any_run), _joined(spans)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", classes: Sequence[CharacterClass] = CLASSES,
@@ -149,27 +199,29 @@ def find_secrets(docs: DataFrame, text: str = "text", classes: Sequence[Characte
     exclusive), ``kind`` and its ``rank`` (``assign``, ``access``, ``hex``,
     ``entropy``), sorted by start, then rank. An ``entropy`` span that overlaps
     one of the other kinds is left out. A null or empty text has none. Repeated
-    rows stay, and an existing column of that name is replaced.
+    rows stay, and an existing column of that name is replaced. The time for a
+    very long text grows with its length.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast(f"array<{SPAN}>")
-    base = F.concat(*[F.when(value.rlike(HINTS[kind]), _found(value, kind, rank, pattern, group, least)).otherwise(none)
+    base = F.concat(*[F.when(value.rlike(HINTS[kind]), _spans_of(_found(value, pattern, group, least), rank, kind)).otherwise(none)
                       for rank, (kind, pattern, group, least) in enumerate(PATTERNS)])
     loose = _random_strings(value, len(PATTERNS), classes, window, allowed)
     out = docs.select(F.struct("*").alias("row"), base.alias("base"), loose.alias("loose"))
-    added = F.filter("loose", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    added = F.when((F.size("loose") > 0) & (F.size("base") > 0), _apart(F.col("loose"), F.col("base"))).otherwise(F.col("loose"))
     out = out.select("row", F.array_sort(F.concat("base", added)).alias("found"))
     return out.select(*[F.col(f"row.`{c}`") for c in docs.columns if c != into], out["found"].alias(into))
 
 
 def redact(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
     """The text with every secret, or run of overlapping ones, replaced by ``mark``."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def cut(acc: Column, s: Column) -> Column:
-        between = F.substr(text, acc["at"] + 1, s["start"] - acc["at"])
-        out = F.when(s["start"] >= acc["at"], F.concat(acc["out"], between, F.lit(mark))).otherwise(acc["out"])
-        return F.struct(out.alias("out"), F.greatest(acc["at"], s["end"]).alias("at"))
-
-    rest = lambda a: F.concat(a["out"], F.substr(text, a["at"] + 1, F.length(text)))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, cut, rest)).otherwise(text)
+    # With four bytes to a character, a piece is found without reading the text before it.
+    def pieces(wide: Column, spans: Column) -> Column:
+        start = lambda i: F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
+        end = lambda s: F.least(s["start"], F.lit(2**29 - 1))
+        return F.transform(F.concat(spans, F.array(_span(*_end()))), lambda s, i: F.decode(
+            F.substring(wide, start(i) * 4 + 1, (end(s) - start(i)) * 4), "UTF-32"))
+
+    cut = _let(F.struct(F.encode(text, "UTF-32").alias("wide"), _joined(secrets).alias("spans")),
+               lambda t: F.array_join(pieces(t["wide"], t["spans"]), mark))
+    return F.when(F.size(secrets) > 0, cut).otherwise(text)
