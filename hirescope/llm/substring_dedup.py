@@ -245,13 +245,12 @@ def _ddl(schema: pa.Schema) -> str:
 
 def _mark_shared(route: np.ndarray, key: np.ndarray, doc: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order by route, and in it whether the hash occurs in several documents."""
-    order = np.lexsort((doc, route))
+    order = np.argsort(route)
     r, d = route[order], doc[order]
     new = np.ones(len(r), bool)
     new[1:] = r[1:] != r[:-1]
     start = np.flatnonzero(new)
-    last = np.append(start[1:], len(r)) - 1
-    several = (d[start] != d[last])[np.cumsum(new) - 1]
+    several = (np.minimum.reduceat(d, start) != np.maximum.reduceat(d, start))[np.cumsum(new) - 1] if len(r) else new
     return order, (several & (route == key)[order]) | shared[order]
 
 
@@ -356,6 +355,23 @@ class _Group:
                     yield piece, doc, first
 
 
+def _settle(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Which pieces a smaller document among these rows has whole, and which must still be compared.
+
+    The rows are in order of their hash. Neither holds for the only piece of a
+    hash, unless the hash is the first or last one and may have other rows.
+    """
+    key, doc = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
+    piece = rows["piece"].combine_chunks().dictionary_encode().indices.to_numpy()
+    least = np.full(piece.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, piece, doc)
+    beaten = least[piece] < doc
+    start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    alone = np.minimum.reduceat(piece, start) == np.maximum.reduceat(piece, start)
+    alone[[0, -1]] = False
+    return beaten, ~beaten & ~np.repeat(alone, np.diff(np.append(start, len(key))))
+
+
 def _find_covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Ranges that smaller documents have, from the pieces of one partition in order of their hash.
 
@@ -385,6 +401,11 @@ def _find_covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         docs, start, sizes = (batch.column(c).to_numpy()[known] for c in ("doc_id", "first", "size"))
         yield from _batch({"doc_id": docs, "start": start, "end": start + sizes}, _RANGE)
         rest, settled = pa.Table.from_batches([batch]).filter(pa.array(~known)), []
+        if len(rest):
+            beaten, open_ = _settle(rest)
+            docs, start, sizes = (rest[c].to_numpy()[beaten] for c in ("doc_id", "first", "size"))
+            yield from _batch({"doc_id": docs, "start": start, "end": start + sizes}, _RANGE)
+            rest = rest.filter(pa.array(open_))
         for key, *row in zip(*(rest[c].to_pylist() for c in ("key", "piece", "doc_id", "first"))):
             if key != group.key:
                 yield from close()
