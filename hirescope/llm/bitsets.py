@@ -1,16 +1,21 @@
-"""Bloom filters as column expressions.
+"""Bloom filters as column expressions, and as a broadcast row.
 
-A filter's bits travel inside the query plan as one array literal, so testing
-a key needs neither a join nor a UDF. Its size is set by the caller and never
-by the data; it is built with a grouped ``bit_or`` and only its words reach
-the driver.
+The bits of a :class:`BloomFilter` travel inside the query plan as one array
+literal, so testing a key needs neither a join nor a UDF. Its size is set by
+the caller and never by the data; it is built with a grouped ``bit_or`` and
+only its words reach the driver. :class:`Members` is for filters that grow
+with a table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope import session
+
 # Longest filter, in 64-bit words: 4 MB of bits.
 MAX_WORDS = 1 << 19
 
@@ -48,10 +53,41 @@ class BloomFilter:
         return found
 
 
-def members(ids: DataFrame, column: str) -> BloomFilter:
-    """A filter for the values of a column, to drop most other rows before a join.
+class Members:
+    """Keeps or drops the rows whose key is among ``ids``, up to a few others, to shrink a table before a join.
 
-    It has 16 bits a value as far as the longest filter allows; beyond that it
-    lets more rows pass, which the join then drops.
+    The bits are one stored row that every executor gets as a broadcast. Unlike
+    a literal they are in no plan, whose texts the driver keeps for each query.
+    There are 16 bits an id as far as the longest filter allows; beyond that
+    more rows pass, which the join then drops.
     """
-    return BloomFilter(ids, F.col(column), min(MAX_WORDS * 64, 16 * max(1, ids.count())), 4)
+
+    HASHES = 4
+
+    def __init__(self, ids: DataFrame, column: str):
+        spark = ids.sparkSession
+        n_words = min(MAX_WORDS, max(1, ids.count() // 4))
+        self.n_bits = n_words * 64
+        bit = F.explode(F.array(*[self._position(F.col(column), i) for i in range(self.HASHES)])).alias("bit")
+        value = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit").bitwiseAND(63).cast("int"))
+        words = (ids.select(bit).select(F.shiftright("bit", 6).alias("word"), value.alias("v"))
+                 .unionByName(spark.range(n_words).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("v")))
+                 .groupBy("word").agg(F.bit_or("v").alias("v")))
+        row = words.agg(F.array_sort(F.collect_list(F.struct("word", "v")))["v"].alias("__words"))
+        self.row = F.broadcast(session.stored(row, "filter"))
+
+    def _position(self, key: Column, i: int) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit(i)), F.lit(self.n_bits))
+
+    def _found(self, key: Column) -> Column:
+        at = [self._position(key, i) for i in range(self.HASHES)]
+        bits = [F.getbit(F.get("__words", F.shiftright(p, 6).cast("int")), p.bitwiseAND(63).cast("int")) == 1 for p in at]
+        return reduce(lambda a, b: a & b, bits)
+
+    def keep(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows with a key among the ids, and few others."""
+        return rows.join(self.row, self._found(rows[column]), "left_semi")
+
+    def drop(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows that :meth:`keep` leaves out."""
+        return rows.join(self.row, self._found(rows[column]), "left_anti")

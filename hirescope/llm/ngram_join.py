@@ -2,27 +2,26 @@
 
 The join is exact and has three steps:
 
-1. Every text becomes a set of hashed n-grams; equal sets are one node. A set
-   is cut into parts by hash, one part more than two linked sets can differ
-   in, so linked sets agree in at least one part. Sets that share a part form
-   candidate classes.
+1. Every text becomes a set of hashed n-grams; equal sets are one node. Two
+   linked sets have most n-grams in common, so a set with too many n-grams
+   that no other set has is settled. The others are compared by prefix: with
+   all n-grams in one order, rarest first, linked sets share one of their
+   first few. Sets that share such a key form candidate classes.
 2. Each candidate text goes once to the block of its class, where a
    T-occurrence search finds the linked sets: the inverted lists of a query's
    rarest n-grams are merged with a heap, the long lists are only probed by
    binary search, and sets that reach the required overlap are kept.
 3. Components of the links give each document its group.
 
-Very common n-grams, estimated from a sample, don't take part in step 1. That
-steers the cost only: two sets without their common n-grams differ in no more
-n-grams than before.
+Very common n-grams, estimated from a sample, come last in that order and are
+never gathered in one task. That steers the cost only: any order is exact.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -33,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope import session
-from hirescope.llm.bitsets import members
+from hirescope.llm.bitsets import Members
 from hirescope.llm.components import connected_components
 
 # n-grams in one block of candidate texts (8 bytes each in memory).
@@ -42,8 +41,6 @@ BLOCK_GRAMS = 2_000_000
 KEYS_AT_ONCE = 500_000
 # Documents that the common n-grams are estimated from, and the share of them that makes one common.
 SAMPLE_DOCS, COMMON_SHARE = 4096, 0.01
-# Each size class ends at this multiple of its start; no less than 100 / percent.
-CLASS_RATIO = 1.35
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -68,52 +65,12 @@ def gram_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(out)
 
 
-@lru_cache(None)
-def _classes(percent: int, upto: int) -> tuple[tuple[int, int, int], ...]:
-    """First size, parts and tolerated empty parts of each size class."""
-    out, first = [], 1
-    while first <= upto:
-        after = max(first + 1, math.ceil(first * max(CLASS_RATIO, 100 / percent)))
-        differ, empty, parts = (after - 1) * (100 - percent) // percent, 0, 1
-        while differ:
-            parts = differ + 1 + empty
-            expected = parts * math.exp(-first / parts)
-            if empty >= expected + 4 * math.sqrt(expected) + 1 or empty > 2 * differ + 8:
-                break
-            empty += 1
-        out.append((first, parts, empty))
-        first = after
-    return tuple(out)
-
+def prefix_length(n: int, percent: int) -> int:
+    """How many first n-grams, in any common order, a set of ``n`` must show to share one with every linked set.
 
-def signatures(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """Hashes of the parts of a set; two linked unequal sets share at least one.
-
-    The parts of a class number one more than its linked sets can differ in,
-    plus a few, so that empty parts, which say nothing, can be left out. A
-    set with more empty parts than those few keeps them.
+    A linked set lacks fewer of its n-grams than this.
     """
-    n = len(grams)
-    classes = _classes(percent, 1 << max(1, n).bit_length())
-    own = max(i for i, c in enumerate(classes) if c[0] <= n)
-    # A smaller partner may lie in the class below.
-    levels = [own] + ([own - 1] if own and n * percent < classes[own][0] * 100 else [])
-    rare = grams[~np.isin(grams, common, assume_unique=True)] if len(common) else grams
-    out = []
-    for level in levels:
-        _, parts, empty = classes[level]
-        if parts == 1:
-            continue  # only equal sets are linked, and they are one node
-        part = (rare % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        filled, starts = np.unique(part[order], return_index=True)
-        sums = np.add.reduceat(_mixed(rare[order]), starts) if len(rare) else np.empty(0, np.uint64)
-        if parts - len(filled) > empty:
-            every = np.zeros(parts, np.uint64)
-            every[filled] = sums
-            filled, sums = np.arange(parts), every
-        out.append(_mixed(sums + _mixed((filled + (level << 40) + 1).astype(np.uint64))))
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+    return n * (100 - percent) // 100 + 1
 
 
 def set_hash(grams: np.ndarray) -> int | None:
@@ -121,9 +78,38 @@ def set_hash(grams: np.ndarray) -> int | None:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())))) or 1 if len(grams) else None
 
 
-def _keys(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    key, owner = map(np.concatenate, zip(*held))
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in (key, owner, np.zeros(len(key), np.int64))], ["key", "a", "b"])
+def _rows(key: np.ndarray, a: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(key), 200_000):
+        yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 200_000], pa.int64()) for c in (key, a)], ["key", "a"])
+
+
+def _shared(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(key, a, owners)``: the rows ``(key, a)`` whose key has several owners ``a``, and how many."""
+    batches = list(batches)
+    key, a = (np.concatenate([np.empty(0, np.int64), *(batch.column(i).to_numpy() for batch in batches)]) for i in range(2))
+    order = np.lexsort((a, key))
+    key, a = key[order], a[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (a[1:] != a[:-1])
+    key, a = key[new], a[new]
+    start = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.empty(0, np.int64)
+    owners = np.diff(np.append(start, len(key)))
+    owners = np.repeat(owners, owners)
+    return key[owners > 1], a[owners > 1], owners[owners > 1]
+
+
+def _shared_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(set_id, shared)``: how many keys of this task each set shares with another."""
+    yield from (pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in np.unique(_shared(batches)[1], return_counts=True)],
+                                           ["set_id", "shared"]),)
+
+
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(set_id, owners, gram)`` of every n-gram that several sets have."""
+    gram, owner, owners = _shared(batches)
+    for at in range(0, len(gram), 200_000):
+        yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 200_000], pa.int64()) for c in (owner, owners, gram)],
+                                         ["set_id", "owners", "gram"])
 
 
 def _tied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,27 +204,47 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
+    # The first pass looks at every n-th n-gram only: a set that has too many of its own among them is settled.
+    every = max(1, 40 // max(1, 100 - percent))
+
+    def seen(grams: np.ndarray) -> np.ndarray:
+        """The n-grams of the first pass."""
+        return grams[grams % np.uint64(every) == 0]
+
+    def rare(grams: np.ndarray) -> np.ndarray:
+        return grams[~np.isin(grams, common, assume_unique=True)] if len(common) else grams
+
     def hashed(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in frames:
             sets = [gram_set(t.as_py(), words) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(set_hash, sets), pa.int64())],
-                ["doc_id", "n_shingles", "set_id"])
+            rares = [rare(s) for s in sets]
+            numbers = [map(len, sets), map(len, rares), (len(seen(r)) for r in rares), map(set_hash, sets)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(list(c), pa.int64()) for c in numbers)],
+                                             ["doc_id", "n_shingles", "n_rare", "n_seen", "set_id"])
 
-    def owners(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The keys of each set with its id, tied among the texts that are read together."""
+    def owned(frames: Iterator[pa.RecordBatch], some: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """``(key, a)``: some n-grams of each set with its id, once for all equal sets that are read together."""
+        for batch in frames:
+            sets = {set_hash(s): s for s in (gram_set(t.as_py(), words) for t in batch.column("text")) if len(s)}
+            keys = [some(s).view(np.int64) for s in sets.values()]
+            if keys:
+                yield from _rows(np.concatenate(keys), np.repeat(np.array(list(sets)), [len(k) for k in keys]))
+
+    def last_keys(grams: np.ndarray) -> np.ndarray:
+        """Common n-grams among the first of a set, which few sets have."""
+        n = prefix_length(len(grams), percent) - len(rare(grams))
+        return grams[np.isin(grams, common, assume_unique=True)][:n] if n > 0 else grams[:0]
+
+    def tied(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows ``(key, a)`` as links, tied among those that are read together."""
         held, n = [], 0
         for batch in frames:
-            for t in batch.column("text"):
-                if len(s := gram_set(t.as_py(), words)):
-                    keys = signatures(s, percent, common).view(np.int64)
-                    held.append((keys, np.full(len(keys), set_hash(s))))
-                    n += len(keys)
-                if n >= KEYS_AT_ONCE:
-                    yield from _tied([_keys(held)])
-                    held, n = [], 0
-        if n:
-            yield from _tied([_keys(held)])
+            held.append(pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.zeros(len(batch), np.int64))], ["key", "a", "b"]))
+            n += len(batch)
+            if n >= KEYS_AT_ONCE:
+                yield from _tied(held)
+                held, n = [], 0
+        yield from _tied(held)
 
     def sampled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -253,18 +259,33 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     common = np.sort(np.array([r[0] for r in often.collect()], np.int64).view(np.uint64))
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    known = session.stored(texts.mapInArrow(hashed, f"doc_id {id_type}, n_shingles long, set_id long"), "gram-sets")
-    # A set has hundreds of keys. They are made again where the shuffle picks them up, and never stored.
+    known = session.stored(texts.mapInArrow(
+        hashed, f"doc_id {id_type}, n_shingles long, n_rare long, n_seen long, set_id long"), "gram-sets")
+    most = F.floor(F.col("n") * (100 - percent) / 100) + 1
+    first = known.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(n) for c, n in (("n_shingles", "n"), ("n_rare", "n_rare"), ("n_seen", "n_seen"))])
+    pairs = "key long, a long"
+    numbers = (texts.select("text").mapInArrow(lambda f: owned(f, lambda s: seen(rare(s))), pairs).repartition("key")
+               .mapInArrow(_shared_numbers, "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared")))
+    open_ = session.stored(first.join(numbers, "set_id", "left").where(F.col("n_seen") - F.coalesce("shared", F.lit(0)) < most)
+                           .drop("shared", "n_seen"), "open-sets")
+
+    left = Members(open_, "doc_id").keep(texts, "doc_id").select("text")
+    shared = (left.mapInArrow(lambda f: owned(f, rare), pairs).repartition("key")
+              .mapInArrow(_shared_keys, "set_id long, owners long, gram long")
+              .groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("owners", "gram"))).alias("grams")))
+    # A set's own n-grams are the rarest; they take the first places, and nobody else has them.
+    places = F.least(most, "n_rare") - F.col("n_rare") + F.size("grams")
+    keys = (open_.join(shared, "set_id").where(places > 0)
+            .select(F.explode(F.slice("grams", F.lit(1), places.cast("int"))["gram"]).alias("key"), F.col("set_id").alias("a")))
+    keys = keys.unionByName(left.mapInArrow(lambda f: owned(f, last_keys), pairs)) if len(common) else keys
     schema = "key long, a long, b long"
-    shared = (texts.select("text").mapInArrow(owners, schema).repartition("key").mapInArrow(_tied, schema)
-              .where("b <> 0").select("a", "b"))
-    candidates = connected_components(shared)
-    session.release_shuffles(spark)
+    candidates = connected_components(keys.mapInArrow(tied, schema).repartition("key").mapInArrow(_tied, schema)
+                                      .where("b <> 0").select("a", "b"))
 
     # One text for each set; classes are packed into blocks, and a class that
     # is too large for one is cut into chunks that meet pair by pair.
-    first = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    chosen = session.stored(candidates.join(first, candidates["node"] == first["set_id"])
+    chosen = session.stored(candidates.join(open_, candidates["node"] == open_["set_id"])
                              .select("set_id", "root", "doc_id", "n"), "candidates")
     weights = chosen.groupBy("root").agg(F.sum("n").alias("grams"))
     n_blocks = math.ceil((chosen.agg(F.sum("n")).first()[0] or 0) / BLOCK_GRAMS * 8) or 1
@@ -286,7 +307,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return pd.DataFrame([(ids[a], ids[b]) for a, b in pairs], columns=["a", "b"], dtype="int64")
 
     # Few texts are candidates; the others are dropped before the join shuffles them.
-    wanted = texts.where(members(chosen, "doc_id").contains(F.col("doc_id")))
+    wanted = Members(chosen, "doc_id").keep(texts, "doc_id")
     links = (placed.join(wanted, "doc_id")
              .groupBy("block", "i", "j").applyInPandas(search, "a long, b long"))
     groups = connected_components(links)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope import session
-from hirescope.llm.bitsets import members
+from hirescope.llm.bitsets import Members
 
 LENGTH, GRAM = 50, 24
 # Bytes of text hashed at a time, and bytes to a suffix array.
@@ -437,11 +437,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     runs = session.stored(found.groupBy("doc_id").agg(F.collect_set(F.struct("key", "stretch")).alias("runs")), "shared-runs")
     del found
     session.release_shuffles(docs.sparkSession)
-    spark, bits = docs.sparkSession, members(runs, "doc_id")
+    spark, repeating = docs.sparkSession, Members(runs, "doc_id")
     ranges = []
     for turn in range(TURNS):
         now = runs.select("doc_id", F.filter("runs", lambda r: F.pmod(r["key"], F.lit(TURNS)) == turn).alias("runs")).where(F.size("runs") > 0)
-        pieces = (long.where(bits.contains(F.col("doc_id"))).join(now, "doc_id").select("doc_id", "text", "runs")
+        pieces = (repeating.keep(long, "doc_id").join(now, "doc_id").select("doc_id", "text", "runs")
                   .mapInArrow(lambda b: _cut_pieces(b, length), _ddl(_PIECE)))
         found = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _find_covered(b, length), _ddl(_RANGE))
         ranges.append(session.stored(found, "repeated-ranges"))
@@ -451,9 +451,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spans = session.stored(reduce(DataFrame.unionByName, ranges).groupBy("doc_id")
                            .agg(_joined(F.array_sort(F.collect_set(span))).alias("removed")), "repeats")
 
-    bits = members(spans, "doc_id")
-    hit = rows.where(bits.contains(F.col("doc_id"))).join(spans, "doc_id", "left")
-    rest = rows.where(~bits.contains(F.col("doc_id"))).withColumn("removed", F.lit(None).cast(_SPANS))
+    changed = Members(spans, "doc_id")
+    hit = changed.keep(rows, "doc_id").join(spans, "doc_id", "left")
+    rest = changed.drop(rows, "doc_id").withColumn("removed", F.lit(None).cast(_SPANS))
     removed = F.coalesce("removed", F.array().cast(_SPANS))
     start = F.struct(F.array().cast("array<binary>").alias("parts"), F.lit(0).alias("at"))
     part = lambda a, s: F.substring(F.col("text"), a["at"] + 1, s["start"] - a["at"])
