@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hirescope import session
 
-# Links of one task that are contracted together, at most (16 bytes each).
+# Links of one task that are contracted together, at most (16 bytes each). No more than these end the rounds.
 LINKS_AT_ONCE = 1_000_000
 
 
@@ -48,6 +48,14 @@ def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield contracted()
 
 
+def _rooted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(node, parent)`` for every node of links that all are in this task; the parent is the root."""
+    for few in _forests(batches):
+        child, root = (few.column(i).to_numpy() for i in range(2))
+        roots = np.unique(root)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([x, roots])) for x in (child, root)], ["node", "parent"])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``links (a, b)``, whole numbers; the root is a node of its component.
 
@@ -56,14 +64,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     a random order leaves a fixed share of the nodes even of a long chain.
     Each task first reduces its own links to a forest, so most are gone before
     the first shuffle. The aggregates are partial: a node with very many links
-    is never gathered in one task. Nulls and links of a node to itself are
-    ignored; repeated links change nothing.
+    is never gathered in one task. The rounds end when the links that are left
+    are no more than a task contracts at once, which spares the driver the
+    plans of many tiny rounds. Nulls and links of a node to itself are ignored;
+    repeated links change nothing.
     """
     both_ways = F.expr("explode(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))").alias("l")
     links = session.stored(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b")
                            .mapInArrow(_forests, "a long, b long"), "links")
     merged: list[DataFrame] = []
-    while not merged or not links.isEmpty():
+    while links.count() > LINKS_AT_ONCE:
         order = lambda node: F.xxhash64(F.lit(len(merged)), F.col(node))
         first = F.when(order("node") > F.min(order("other")), F.min_by("other", order("other"))).otherwise(F.col("node"))
         parents = session.stored(links.select(both_ways).select("l.*").groupBy("node").agg(first.alias("parent")), "parents")
@@ -71,8 +81,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = session.stored(links.join(ends["a"], "a").join(ends["b"], "b").where("a2 <> b2")
                                .select(F.col("a2").alias("a"), F.col("b2").alias("b")).mapInArrow(_forests, "a long, b long"), "links")
         merged.append(parents)
+    roots = links.coalesce(1).mapInArrow(_rooted, "node long, parent long").withColumnRenamed("parent", "root")
     # A parent of one round is a node of the next, unless it is a root already.
-    roots = merged.pop().withColumnRenamed("parent", "root")
     while merged:
         later = roots.withColumnRenamed("node", "parent")
         roots = merged.pop().join(later, "parent", "left").select("node", F.coalesce("root", "parent").alias("root"))
