@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,19 @@ _PLAIN = re.compile("[\t\n\r -~À-ÖØ-öø-ÿ]*")
 _PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\\sa-z0-9ß-öø-ÿ]+")
 
 
+class _Index(dict):
+    """Numbers words in the order they are first looked up; ``new`` lists those that have no ids yet."""
+
+    def __init__(self, words: list[str]):
+        super().__init__(zip(words, range(len(words))))
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 class WordTable:
     """Token ids of distinct words for one tokenizer file.
 
@@ -48,7 +62,8 @@ class WordTable:
         self.full.no_padding()
         if self.full.decoder is not None:
             raise ValueError("tokenizers with a decoder are not supported")
-        self.words = Tokenizer(self.full.model)
+        self.model = self.full.model
+        self.words = Tokenizer(self.model)
         self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.special = {t.content: i for i, t in self.full.get_added_tokens_decoder().items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -57,7 +72,7 @@ class WordTable:
 
     def _reset(self) -> None:
         # A special token is a word that starts with a null character, which no other word of a plain text has.
-        self.index = {f"\0{t}": k for k, t in enumerate(self.special)}
+        self.index = _Index([f"\0{t}" for t in self.special])
         self.size = np.ones(len(self.special), np.int64)
         self.ids = np.array(list(self.special.values()), np.int32)
 
@@ -73,19 +88,25 @@ class WordTable:
         text = self.full.normalizer.normalize_str(text)
         return [text[a:b] for _, (a, b) in self.full.pre_tokenizer.pre_tokenize_str(text)]
 
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word. Printable ASCII stands for itself in the vocabulary, so the model takes it as it is."""
+        others = [w for w in words if not (w.isascii() and w.isprintable())]
+        known = dict(zip(others, (e.ids for e in self.words.encode_batch(others, add_special_tokens=False)))) if others else {}
+        return [known[w] if w in known else [t.id for t in self.model.tokenize(w)] for w in words]
+
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The ids of each text."""
-        if len(self.index) > TABLE_WORDS:
+        # A batch that failed may have left words without ids.
+        if self.index.new or len(self.index) > TABLE_WORDS:
             self._reset()
         split = [self.split(t) for t in texts]
-        new = list({w for words in split for w in words if w not in self.index})
-        if new:
-            encoded = [e.ids for e in self.words.encode_batch(new, add_special_tokens=False)]
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            self.size = np.concatenate([self.size, np.fromiter(map(len, encoded), np.int64, len(new))])
-            self.ids = np.concatenate([self.ids, np.array([i for ids in encoded for i in ids], np.int32)])
         n_words = np.fromiter(map(len, split), np.int64, len(split))
-        word = np.fromiter((self.index[w] for words in split for w in words), np.int64, int(n_words.sum()))
+        word = np.fromiter(map(self.index.__getitem__, chain.from_iterable(split)), np.int64, int(n_words.sum()))
+        if self.index.new:
+            encoded = self._word_ids(self.index.new)
+            self.size = np.concatenate([self.size, np.fromiter(map(len, encoded), np.int64, len(encoded))])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32)])
+            self.index.new = []
         # Join by position: every word's ids follow those of the word before it.
         begin = np.cumsum(self.size) - self.size
         sizes = self.size[word]

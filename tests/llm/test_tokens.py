@@ -44,6 +44,14 @@ def test_plain_characters_agree_one_by_one():
                 assert table.encode([t])[0].as_py() == table.full.encode(t, add_special_tokens=False).ids
 
 
+def test_plain_words_need_only_the_model(monkeypatch):
+    """An encoding object for every new word took most of the time; only words with other characters have one."""
+    table = bpe.WordTable(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setattr(table, "words", None)
+    text = "Plain words, don't they? #1 ~unheardofword"
+    assert table.encode([text])[0].as_py() == table.full.encode(text, add_special_tokens=False).ids
+
+
 def test_table_starts_anew(monkeypatch):
     monkeypatch.setattr(bpe, "TABLE_WORDS", 3)
     table = bpe.WordTable(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
