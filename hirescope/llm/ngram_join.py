@@ -39,6 +39,8 @@ from hirescope.llm.components import connected_components
 BLOCK_GRAMS = 2_000_000
 # Keys of sets that a task ties before they are shuffled.
 KEYS_AT_ONCE = 500_000
+# Texts whose sets are in memory together.
+TEXTS_AT_ONCE = 500
 # Documents that the common n-grams are estimated from, and the share of them that makes one common.
 SAMPLE_DOCS, COMMON_SHARE = 4096, 0.01
 
@@ -98,10 +100,15 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray,
     return key[owners > 1], a[owners > 1], owners[owners > 1]
 
 
-def _shared_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(set_id, shared)``: how many keys of this task each set shares with another."""
-    yield from (pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in np.unique(_shared(batches)[1], return_counts=True)],
-                                           ["set_id", "shared"]),)
+def _sharing_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``set_id``: a row for each key of this task that the set shares with another.
+
+    They are counted where all rows of a set meet. Counts of each task would be
+    one row for a set and task, and the tasks grow in number with the input.
+    """
+    owner = _shared(batches)[1]
+    for at in range(0, len(owner), 200_000):
+        yield pa.RecordBatch.from_arrays([pa.array(owner[at:at + 200_000], pa.int64())], ["set_id"])
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +222,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return grams[~np.isin(grams, common, assume_unique=True)] if len(common) else grams
 
     def hashed(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in frames:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in frames for at in range(0, len(b), TEXTS_AT_ONCE)):
             sets = [gram_set(t.as_py(), words) for t in batch.column("text")]
             rares = [rare(s) for s in sets]
             numbers = [map(len, sets), map(len, rares), (len(seen(r)) for r in rares), map(set_hash, sets)]
@@ -225,10 +232,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def owned(frames: Iterator[pa.RecordBatch], some: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
         """``(key, a)``: some n-grams of each set with its id, once for all equal sets that are read together."""
         for batch in frames:
-            sets = {set_hash(s): s for s in (gram_set(t.as_py(), words) for t in batch.column("text")) if len(s)}
-            keys = [some(s).view(np.int64) for s in sets.values()]
-            if keys:
-                yield from _rows(np.concatenate(keys), np.repeat(np.array(list(sets)), [len(k) for k in keys]))
+            done: set[int] = set()
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                grams = (gram_set(t.as_py(), words) for t in batch.column("text").slice(at, TEXTS_AT_ONCE))
+                keys = {i: some(s).view(np.int64) for i, s in ((set_hash(s), s) for s in grams) if i is not None and i not in done}
+                done.update(keys)
+                if keys:
+                    yield from _rows(np.concatenate(list(keys.values())), np.repeat(np.array(list(keys)), [len(k) for k in keys.values()]))
 
     def last_keys(grams: np.ndarray) -> np.ndarray:
         """Common n-grams among the first of a set, which few sets have."""
@@ -266,7 +276,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(n) for c, n in (("n_shingles", "n"), ("n_rare", "n_rare"), ("n_seen", "n_seen"))])
     pairs = "key long, a long"
     numbers = (texts.select("text").mapInArrow(lambda f: owned(f, lambda s: seen(rare(s))), pairs).repartition("key")
-               .mapInArrow(_shared_numbers, "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared")))
+               .mapInArrow(_sharing_sets, "set_id long").repartition("set_id").groupBy("set_id").agg(F.count(F.lit(1)).alias("shared")))
     open_ = session.stored(first.join(numbers, "set_id", "left").where(F.col("n_seen") - F.coalesce("shared", F.lit(0)) < most)
                            .drop("shared", "n_seen"), "open-sets")
 
@@ -278,10 +288,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     places = F.least(most, "n_rare") - F.col("n_rare") + F.size("grams")
     keys = (open_.join(shared, "set_id").where(places > 0)
             .select(F.explode(F.slice("grams", F.lit(1), places.cast("int"))["gram"]).alias("key"), F.col("set_id").alias("a")))
-    keys = keys.unionByName(left.mapInArrow(lambda f: owned(f, last_keys), pairs)) if len(common) else keys
     schema = "key long, a long, b long"
-    candidates = connected_components(keys.mapInArrow(tied, schema).repartition("key").mapInArrow(_tied, schema)
-                                      .where("b <> 0").select("a", "b"))
+    keys = keys.mapInArrow(tied, schema)
+    keys = keys.unionByName(left.mapInArrow(lambda f: tied(owned(f, last_keys)), schema)) if len(common) else keys
+    # Links are stored before their components are searched: a task that does both has two Python workers in memory.
+    candidates = connected_components(session.stored(
+        keys.repartition("key").mapInArrow(_tied, schema).where("b <> 0").select("a", "b"), "candidate-links"))
 
     # One text for each set; classes are packed into blocks, and a class that
     # is too large for one is cut into chunks that meet pair by pair.
@@ -310,7 +322,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     wanted = Members(chosen, "doc_id").keep(texts, "doc_id")
     links = (placed.join(wanted, "doc_id")
              .groupBy("block", "i", "j").applyInPandas(search, "a long, b long"))
-    groups = connected_components(links)
+    groups = connected_components(session.stored(links, "similar-sets"))
     nodes = known.select("doc_id", "n_shingles", "set_id")
     rooted = nodes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hirescope.llm import ngram_join
@@ -67,3 +69,19 @@ def test_components(spark):
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert len(set(got[i] for i in range(41))) == 1 and len(set(got[i] for i in [*range(100, 130), 200])) == 1
     assert got[0] != got[100]
+
+
+def test_rows_of_shared_keys_do_not_follow_the_number_of_tasks():
+    """Three sets with 60 keys each, half of them shared, dealt to 1 or 20 tasks."""
+    key = np.concatenate([np.arange(30), np.arange(30), np.arange(30)] + [np.arange(30) + 100 * i for i in (1, 2, 3)])
+    owner = np.concatenate([np.repeat([1, 2, 3], 30)] * 2)
+
+    def rows(tasks):
+        out = []
+        for task in range(tasks):
+            mine = key % tasks == task
+            batch = pa.RecordBatch.from_arrays([pa.array(key[mine]), pa.array(owner[mine])], ["key", "a"])
+            out += [i for b in ngram_join._sharing_sets(iter([batch])) for i in b.column("set_id").to_pylist()]
+        return sorted(out)
+
+    assert rows(1) == rows(20) == [1] * 30 + [2] * 30 + [3] * 30
