@@ -85,9 +85,13 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 @_tidy
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, ids, decoded)``: the token ids of each text, and what they decode to."""
+    """``(doc_id, ids, decoded)``: the token ids of each text, and what they decode to.
+
+    The ids are stored before they are decoded, so that no task has the Python
+    workers of both steps, each with its tables, in memory.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.decode(bpe.encode(docs, path), path)
+    return bpe.decode(session.stored(bpe.encode(docs, path), "token-ids"), path)
 
 
 STAGES = [

@@ -68,9 +68,10 @@ class WordTable:
         self.special = {t.content: i for i, t in self.full.get_added_tokens_decoder().items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.pieces = pa.array([self.full.id_to_token(i) for i in range(self.full.get_vocab_size())], pa.string())
-        self._reset()
+        self.reset()
 
-    def _reset(self) -> None:
+    def reset(self) -> None:
+        """Forgets all words but the special tokens."""
         # A special token is a word that starts with a null character, which no other word of a plain text has.
         self.index = _Index([f"\0{t}" for t in self.special])
         self.size = np.ones(len(self.special), np.int64)
@@ -98,7 +99,7 @@ class WordTable:
         """The ids of each text."""
         # A batch that failed may have left words without ids.
         if self.index.new or len(self.index) > TABLE_WORDS:
-            self._reset()
+            self.reset()
         split = [self.split(t) for t in texts]
         n_words = np.fromiter(map(len, split), np.int64, len(split))
         word = np.fromiter(map(self.index.__getitem__, chain.from_iterable(split)), np.int64, int(n_words.sum()))
@@ -136,6 +137,12 @@ def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str =
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from encoded(batches)
+        # The Python worker lives on for tasks of other kinds, which need the memory.
+        word_table(tokenizer).reset()
+        pa.default_memory_pool().release_unused()
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), BATCH_TEXTS):
                 part = batch.slice(at, BATCH_TEXTS)

@@ -60,3 +60,10 @@ def test_no_documents(spark, medium):
     for _, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.session.stored(stage(spark, docs, medium), "test")
     assert docs.count() == 0
+
+
+def test_encoding_and_decoding_do_not_share_a_task(spark, medium):
+    """Each step of a task keeps a Python worker with its tables in memory."""
+    docs = spark.read.parquet(f"{medium}/documents.parquet").limit(5)
+    plan = corpus_pipeline.token_ids(spark, docs, medium)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1

@@ -101,3 +101,18 @@ def test_ties_and_unknown_runs():
             text = "".join(rng.choices("abcz", k=rng.randrange(1, 12)))
             if len({c for c in text if c not in counter.single}) == 0 or "z" in text:
                 assert counter.text(text) == len(library.encode(text, add_special_tokens=False).ids), (pieces, text)
+
+
+def test_words_are_forgotten_with_their_task(spark):
+    """The Python worker goes on to other tasks, which need the memory."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    df = spark.createDataFrame([(1, "some words that only this text has")], "doc_id long, text string").coalesce(1)
+    assert bpe.encode(df, path).count() == 1
+
+    def words_held(batches):
+        for batch in batches:
+            table = bpe.word_table(path)
+            yield batch.from_arrays([[len(table.index) - len(table.special)]], ["n"])
+
+    held = spark.range(0, 64, 1, 64).mapInArrow(words_held, "n long").collect()
+    assert {r["n"] for r in held} == {0}
