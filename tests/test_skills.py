@@ -6,10 +6,12 @@ import math
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import evaluate
+from hirescope.functions import text
 from hirescope.operators import skills
 
 
@@ -84,6 +86,25 @@ def test_tfidf_matches_brute_force(spark):
         assert scores[t] == pytest.approx(v[2], abs=1e-9)
 
 
+@pytest.mark.parametrize("at_once", [1, 9, 1_000_000])
+def test_terms_of_many_texts_are_summed_before_rows_are_made(monkeypatch, at_once):
+    monkeypatch.setattr(text, "WORDS_AT_ONCE", at_once)
+    texts = [(1, 2, "data data spark"), (2, 1, "data spark"), (1, 1, ""), (1, 3, "spark data data"), (None, 1, "data")]
+    batch = pa.RecordBatch.from_pydict({
+        "run": pa.array([r for r, _, _ in texts], pa.int32()), "m": pa.array([m for _, m, _ in texts], pa.int64()),
+        "words": pa.array([t.split() for _, _, t in texts], pa.list_(pa.string()))})
+    rows = [r for b in text.count_terms([batch]) for r in b.to_pylist()]
+    df, total = Counter(), Counter()
+    for r in rows:
+        df[r["run"], r["term"]] += r["df"]
+        total[r["run"], r["term"]] += r["total_tf"]
+    assert df == {(1, "data"): 5, (1, "spark"): 5, (1, "data data"): 5, (1, "data spark"): 2, (1, "spark data"): 3,
+                  (2, "data"): 1, (2, "spark"): 1, (2, "data spark"): 1, (None, "data"): 1}
+    assert total == {**df, (1, "data"): 10}
+    if at_once > 9:
+        assert len(rows) == len(df)
+
+
 def test_tfidf_vocabulary_cap_and_small_corpora(spark):
     docs = spark.createDataFrame([(1, t) for t in CORPUS] + [(2, "only one document")],
                                  "run int, cleaned_description string")
