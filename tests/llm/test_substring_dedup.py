@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hirescope.llm import substring_dedup
 
@@ -56,6 +57,17 @@ def test_removed_bytes(spark, monkeypatch, shard_bytes):
     assert substring_dedup.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_the_plan_does_not_grow_with_the_documents(spark, capsys):
+    """The driver keeps the plans of past queries, so none may hold something for each document."""
+    lengths = []
+    for n in (50, 5000):
+        text = F.concat(F.lit("a passage that every document has " * 3), F.col("id"))
+        docs = spark.range(n).select(F.col("id").alias("doc_id"), text.alias("text"))
+        substring_dedup.remove_repeats(docs).explain(True)
+        lengths.append(len(capsys.readouterr().out))
+    assert lengths[1] < 1.5 * lengths[0]
+
+
 def test_suffixes_and_prefixes():
     data = np.random.default_rng(0).integers(97, 99, 3000).astype(np.uint8)
     data[500:900] = data[1500:1900]
