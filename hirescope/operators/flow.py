@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.fields import utc_day
-from hirescope.operators.normalize import board_postings
+from hirescope.operators.normalize import board_postings, software_job
 from hirescope.sources import payloads as landed
 
 # Days that a load shows its posting as open; open postings are loaded again just after.
@@ -37,7 +37,7 @@ def board_hiring_flow(payloads: DataFrame) -> DataFrame:
     fetches = good.select("payload_seq", *board, "run_date")
     runs = fetches.select(*board, "run_date").distinct().withColumn(
         "n", F.row_number().over(Window.partitionBy(*board).orderBy("run_date")))
-    listed = (board_postings(landed.board_job_elements(boards)).select("payload_seq", "job_id").where("job_id is not null")
+    listed = (board_postings(landed.board_job_elements(boards, software_job())).select("payload_seq", "job_id").where("job_id is not null")
               .join(fetches, "payload_seq").select(*board, "run_date", "job_id").distinct().join(runs, [*board, "run_date"]))
     job = Window.partitionBy(*board, "job_id").orderBy("n")
     near = listed.select(*board, "n", F.coalesce(F.lag("n").over(job) < F.col("n") - 1, F.lit(True)).alias("opens"),

write_staged: shuffle the jobs of a response once, not its body as well

Symptom: write_staged moved landed text through three shuffles: whole response bodies to drop stored copies, then their jobs, then the finished postings.
Evidence: over 0.08 GB of payloads it wrote and read 389 MB of shuffle data: 140 MB of bodies, 132 MB of jobs and 117 MB of postings.
Fix: responses are parsed where they are read, and one shuffle by response and position both drops copies and spreads the jobs of a large board. Jobs that are not software roles leave their text behind. Every query over board jobs uses this step.
Effect: at 1 GB of input CPU 817 -> 706 s, shuffle 4.01 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 303 -> 306 MB; at 6 GB of input CPU 3700 -> 3319 s, shuffle 24.29 -> 15.84 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.81 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 438 -> 411 MB; with hot keys, at 1 GB of input CPU 873 -> 682 s, shuffle 4.01 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 303 -> 306 MB.

@@ -111,6 +111,14 @@ def normalize_lever(jobs: DataFrame, carry: list[str] | None = None) -> DataFram
     return _normalized(jobs, _lever_fields(), carry or [], department=True)
 
 
+def software_job() -> Column:
+    """True for the board job elements that :func:`board_postings` keeps: software jobs with a title."""
+    lever = F.col("source") == "lever"
+    title = F.when(lever, _s("$.text")).otherwise(_s("$.title"))
+    role = F.when(lever, fields.software_role(title, _s("$.categories.department"))).otherwise(fields.software_role(title))
+    return title.isNotNull() & role
+
+
 def board_postings(elements: DataFrame, software_only: bool = True) -> DataFrame:
     """All board job elements as postings, with a ``kept`` role-filter flag
     (title for greenhouse and ashby; title or department for lever).

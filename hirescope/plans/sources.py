@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hirescope.functions import fields
 from hirescope.functions.text import comments_to_text
 from hirescope.functions.rules import LISTING_SITE_BASE, SOURCE_RANK
-from hirescope.operators.normalize import board_postings, normalize_hn, yc_postings
+from hirescope.operators.normalize import board_postings, normalize_hn, software_job, yc_postings
 from hirescope.sources import listing, payloads as landed, thread
 
 UNION_COLUMNS = ["source_rank", "seq", "pos", "job_id", "source", "company", "title", "description",
@@ -23,7 +23,7 @@ def ingest_board_postings(payloads: DataFrame, run_date: dt.date | None = None)
     """Software postings of good greenhouse, ashby and lever responses."""
     if run_date is not None:
         payloads = payloads.where(F.col("run_date") == F.lit(run_date))
-    out = board_postings(landed.board_job_elements(payloads))
+    out = board_postings(landed.board_job_elements(payloads, software_job()))
     return out.select("payload_seq", "pos", "run_date", "job_id", "source", "company", "title", "description",
                       "salary_min", "salary_max", "currency", "location", "remote", "url", "collected_at")
 

@@ -21,9 +21,16 @@ def vget(v: Column, path: str, type_: str = "string") -> Column:
     return F.try_variant_get(v, path, type_)
 
 
-def unique_fetches(payloads: DataFrame) -> DataFrame:
-    """One row per ``payload_seq``; rows sharing it are stored copies."""
-    return payloads.dropDuplicates(["payload_seq"])
+def unique_fetches(payloads: DataFrame, part: str | None = None, copy: str | None = None) -> DataFrame:
+    """One row per ``payload_seq``; rows sharing it are stored copies.
+
+    For rows that are parts of a response, it is one per ``payload_seq`` and
+    ``part``, that of the greatest ``copy``.
+    """
+    if part is None:
+        return payloads.dropDuplicates(["payload_seq"])
+    rest = [c for c in payloads.columns if c not in ("payload_seq", part, copy)]
+    return payloads.groupBy("payload_seq", part).agg(F.max_by(F.struct(*rest), copy).alias("row")).select("payload_seq", part, "row.*")
 
 
 def _is_search(source: Column, url: Column) -> Column:
@@ -74,23 +81,35 @@ def quarantine_failed_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def good_board_payloads(payloads: DataFrame) -> DataFrame:
-    """Distinct status-200 board fetches with a parsed ``v`` VARIANT body."""
-    return (unique_fetches(payloads.where(F.col("source").isin(BOARD_SOURCES) & (F.col("status") == 200)))
-            .transform(lambda rows: rows.withColumn("v", parsed(rows)))
-            .where(F.col("v").isNotNull()))
+    """Status-200 board fetches with their body as VARIANT ``v``, null if it does not parse. Stored copies are still among them."""
+    return (payloads.where(F.col("source").isin(BOARD_SOURCES) & (F.col("status") == 200))
+            .transform(lambda rows: rows.withColumn("v", parsed(rows))))
 
 
-def board_job_elements(payloads: DataFrame) -> DataFrame:
+def board_job_elements(payloads: DataFrame, wanted: Column | None = None) -> DataFrame:
     """One row per element of a board's job array, with its 0-based ``pos``
     and the element as VARIANT ``job``. Greenhouse and ashby wrap jobs in
     ``{"jobs": [...]}``; lever sends a bare array, and any other lever body
-    gives no rows. A response is one row, so its jobs are dealt out again:
-    the text work that follows is not tied to the size of a board."""
+    gives no rows. Where ``wanted`` is given, a condition on ``source`` and
+    ``job``, other elements are left out.
+
+    Responses are parsed where they are read. One shuffle of their elements
+    then drops stored copies and deals out the jobs of a board, so the text
+    work that follows is not tied to its size. Unwanted elements go without
+    their text."""
     good = good_board_payloads(payloads)
     jobs = F.when(F.col("source") == "lever", vget(F.col("v"), "$", "array<variant>")).otherwise(
         vget(F.col("v"), "$.jobs", "array<variant>"))
-    return good.select("payload_seq", "source", "board_token", "fetched_at", "run_date",
-                       F.posexplode(jobs).alias("pos", "job")).repartition("payload_seq", "pos")
+    fetch = ["source", "board_token", "fetched_at", "run_date"]
+    # Copies are equal. Should they differ, one of those with most jobs counts, at every position the same.
+    copy = F.struct(F.size(jobs), F.xxhash64(*fetch, "body"))
+    # Worked out for each response before its jobs become rows.
+    responses = good.select("payload_seq", *fetch, "v", copy.alias("copy"))
+    elements = responses.select("payload_seq", *fetch, "copy", F.posexplode(jobs).alias("pos", "job"))
+    if wanted is not None:
+        elements = elements.withColumn("job", F.when(wanted, F.col("job")))
+    unique = unique_fetches(elements, "pos", "copy").select("payload_seq", *fetch, "pos", "job")
+    return unique if wanted is None else unique.where(F.col("job").isNotNull())
 
 
 def ingest_board_payloads(payloads: DataFrame) -> DataFrame:

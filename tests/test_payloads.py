@@ -97,3 +97,29 @@ def test_search_hits_nested_jobs_first_and_lookup(spark):
     assert got == [(9, 0, "/jobs/2", None, None), (9, 1, "/jobs/1", 150000, None), (9, 2, None, 90000, 120000)]
     lookup = {r.url: r.salary for r in landed.salary_lookup(hits).collect()}
     assert lookup == {"/jobs/1": "$150000 - $150000", "https://listings.example.org/jobs/1": "$150000 - $150000"}
+
+
+def test_stored_copies_and_odd_rows_count_once(spark):
+    """Copies differ only by mistake, and a lost ``payload_seq`` is one too: even then jobs of two responses never mix."""
+    at = lambda seq, board, *ids: (seq, "greenhouse", board, "u", 200, json.dumps({"jobs": [
+        {"id": i, "title": "Software Engineer" if i % 2 else "Cook"} for i in ids]}), AT, DAY)
+    empty = (4, "greenhouse", "none", "u", 200, None, AT, DAY)
+    df = spark.createDataFrame([at(1, "a", 1, 2, 3), at(1, "a", 1, 2, 3), at(2, "b", 5), at(2, "c", 6, 7, 8), at(None, "d", 9, 10),
+                                at(None, "e", 12, 11), at(3, "f"), empty], tables.PAYLOADS)
+    jobs = {(r.payload_seq, r.pos): (r.board_token, json.loads(r.job)["id"]) for r in landed.ingest_board_payloads(df).collect()}
+    assert {k: v for k, v in jobs.items() if k[0]} == {
+        (1, 0): ("a", 1), (1, 1): ("a", 2), (1, 2): ("a", 3), (2, 0): ("c", 6), (2, 1): ("c", 7), (2, 2): ("c", 8)}
+    assert [jobs[None, 0], jobs[None, 1]] in ([("d", 9), ("d", 10)], [("e", 12), ("e", 11)]) and len(jobs) == 8
+    postings = sorted((r.payload_seq, r.pos, r.company) for r in ingest_board_postings(df).collect() if r.payload_seq)
+    assert postings == [(1, 0, "a"), (1, 2, "a"), (2, 1, "c")]
+
+
+def test_responses_are_shuffled_once(spark, capsys):
+    """The jobs of a response go through one shuffle, by response and position, and its whole body through none."""
+    ingest_board_postings(frame(spark)).explain()
+    plan = capsys.readouterr().out
+    exchange = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchange) == 1 and "hashpartitioning(payload_seq" in exchange[0] and "pos#" in exchange[0]
+    # What holds for a whole response is not worked out again for each of its jobs.
+    explode = next(i for i, line in enumerate(plan.splitlines()) if "Generate posexplode" in line)
+    assert [i > explode for i, line in enumerate(plan.splitlines()) if "xxhash64" in line] == [True]
